@@ -22,6 +22,26 @@ DEPENDS_ON = {
     "dm_monthly_zone_revenue": ["fact_trips"],
     "dm_monthly_zone_revenue_fhvhv": ["fact_trips_fhvhv"],
 }
+for _name in [
+    "revenue_by_borough_month", "zone_pair_trip_flows", "hourly_pickup_demand",
+    "payment_mix_monthly", "tip_share_by_payment", "trip_duration_by_zone",
+    "vendor_monthly_share", "daily_revenue_running_total", "revenue_by_rate_code",
+    "trip_plausibility_report",
+]:
+    DEPENDS_ON[_name] = ["fact_trips"]
+for _name in ["airport_trip_revenue", "zone_coverage_gaps", "service_zone_revenue"]:
+    DEPENDS_ON[_name] = ["fact_trips", "dim_zones"]
+for _name in ["top_zones_by_revenue", "zone_revenue_month_over_month"]:
+    DEPENDS_ON[_name] = ["dm_monthly_zone_revenue"]
+DEPENDS_ON["reconcile_mart_to_fact"] = ["fact_trips", "dm_monthly_zone_revenue"]
+for _name in [
+    "fhvhv_company_monthly_share", "fhvhv_driver_pay_ratio", "fhvhv_shared_ride_match_rate",
+    "fhvhv_wav_fulfilment", "fhvhv_pickup_wait_times",
+]:
+    DEPENDS_ON[_name] = ["fact_trips_fhvhv"]
+for _name in ["cross_service_zone_month", "congestion_surcharge_monthly"]:
+    DEPENDS_ON[_name] = ["fact_trips", "fact_trips_fhvhv"]
+DEPENDS_ON["fhv_base_monthly_trips"] = []
 
 
 def model_sql(name: str) -> str:
