@@ -42,6 +42,12 @@ for _name in [
 for _name in ["cross_service_zone_month", "congestion_surcharge_monthly"]:
     DEPENDS_ON[_name] = ["fact_trips", "fact_trips_fhvhv"]
 DEPENDS_ON["fhv_base_monthly_trips"] = []
+DEPENDS_ON["yellow_lake"] = []
+for _name in [
+    "ingest_month", "backfill_ingest", "resume_backfill_ingest", "load_month", "backfill_load",
+    "reload_month_replace", "preview_batch",
+]:
+    DEPENDS_ON[_name] = ["yellow_lake"]
 
 
 def model_sql(name: str) -> str:

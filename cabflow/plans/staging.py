@@ -62,12 +62,12 @@ FHVHV_MONEY_COLUMNS = [
 FHVHV_KEY_COLUMNS = ["hvfhs_license_num", "dispatching_base_num", "request_datetime", "pickup_datetime"]
 
 
-def clean_doubles(df: DataFrame) -> DataFrame:
-    """Turn NaN into NULL in every floating column."""
+def clean_doubles(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Turn NaN into NULL in every floating column except those in ``keep``."""
     changes = {
         f.name: nan_to_null(F.col(f.name))
         for f in df.schema.fields
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType))
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)) and f.name not in keep
     }
     return df.withColumns(changes) if changes else df
 
@@ -110,9 +110,9 @@ def staging_filter(df: DataFrame, service: str) -> Column:
     )
 
 
-def prepare_taxi_rows(raw: DataFrame) -> DataFrame:
-    """NaN to NULL everywhere and the passenger fill, as the load step leaves rows."""
-    return fill_passenger_count(clean_doubles(raw))
+def prepare_taxi_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """NaN to NULL (except in ``keep``) and the passenger fill, as the load step leaves rows."""
+    return fill_passenger_count(clean_doubles(raw, keep))
 
 
 def rank_trip_keys(rows: DataFrame, service: str, rank_col: str = "_key_rank") -> DataFrame:

@@ -53,6 +53,14 @@ class Workspace:
         return self.path("checkpoints", name)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
 def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Rebuild a catalog table in full from ``df``, stored as Parquet at ``path``.
 
