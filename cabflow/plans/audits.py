@@ -189,7 +189,7 @@ def staging_rejects(rows: DataFrame, service: str) -> DataFrame:
     prepared = prepare_taxi_rows(with_raw_fare, keep=("_raw_fare",))
     lo = F.lit(PICKUP_LOWER_BOUND).cast("timestamp_ntz")
     hi = F.lit(PICKUP_UPPER_BOUND).cast("timestamp_ntz")
-    passes = staging_filter(prepared, service)
+    passes = F.coalesce(staging_filter(prepared, service), F.lit(False))
     filtered_out = prepared.where(~passes).withColumn(
         "reason",
         F.when(F.col("vendorid").isNull(), F.lit("null_vendor"))

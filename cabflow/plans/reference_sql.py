@@ -43,6 +43,11 @@ for _name in ["cross_service_zone_month", "congestion_surcharge_monthly"]:
     DEPENDS_ON[_name] = ["fact_trips", "fact_trips_fhvhv"]
 DEPENDS_ON["fhv_base_monthly_trips"] = []
 DEPENDS_ON["yellow_lake"] = []
+DEPENDS_ON["quality_report"] = [
+    "stg_green_tripdata", "stg_yellow_tripdata", "stg_fhvhv_tripdata",
+    "dm_monthly_zone_revenue", "dm_monthly_zone_revenue_fhvhv",
+]
+DEPENDS_ON["staging_rejects"] = []
 for _name in [
     "ingest_month", "backfill_ingest", "resume_backfill_ingest", "load_month", "backfill_load",
     "reload_month_replace", "preview_batch",

@@ -94,6 +94,8 @@ def survivor_order(df: DataFrame, service: str) -> list[Column]:
         "passenger_count", "trip_distance", "trip_type", "fare_amount", "extra", "mta_tax",
         "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge", "total_amount",
         "payment_type", "congestion_surcharge",
+        # Copies of one row in two landing files tie on every value: the earlier file wins.
+        "source_file",
     ]
     return [F.col(n).asc_nulls_last() for n in names if n in df.columns]
 
