@@ -21,6 +21,8 @@ from cabflow.functions import (
     weekday_monday_first,
 )
 from cabflow.operators.joins import fits_broadcast
+from cabflow.operators.graph import pagerank
+from cabflow.operators.sketches import approx_quantiles, heavy_hitters
 from cabflow.plans.core import (
     MAX_BROADCAST_ZONES,
     dm_monthly_zone_revenue,
@@ -30,6 +32,7 @@ from cabflow.plans.core import (
     zones_from,
 )
 from cabflow.sources.landing import read_trips, with_file_month
+from cabflow.sources.storage import Workspace
 
 MONTH = "revenue_month"
 
@@ -515,3 +518,48 @@ def reconcile_mart_to_fact_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def fhv_base_monthly_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return fhv_base_monthly_trips(read_trips(spark, source_dir, "fhv"))
+
+
+# Approximate summaries -----------------------------------------------------------------
+
+
+def approx_fare_quantiles(facts: DataFrame) -> DataFrame:
+    """Approximate median and 90th-percentile fare per pickup zone name and service."""
+    q = approx_quantiles(
+        facts.withColumnRenamed("pickup_zone", "revenue_zone"),
+        ["revenue_zone", "service_type"],
+        F.col("fare_amount"),
+        [0.5, 0.9],
+    )
+    return q.select(
+        "revenue_zone", "service_type", "trips", F.col("_q0").alias("median_fare"), F.col("_q1").alias("p90_fare")
+    )
+
+
+# Share of all trips above which a zone pair is reported.
+HEAVY_HITTER_SHARE = 0.005
+
+
+def heavy_hitter_zone_pairs(facts: DataFrame, min_share: float = HEAVY_HITTER_SHARE) -> DataFrame:
+    """Pickup-dropoff id pairs carrying at least ``min_share`` of all taxi trips."""
+    hits = heavy_hitters(facts, ["pickup_locationid", "dropoff_locationid"], min_share)
+    return hits.select("pickup_locationid", "dropoff_locationid", F.col("_n").cast("double").alias("approx_trips"))
+
+
+approx_fare_quantiles_job = _taxi_report(approx_fare_quantiles)
+heavy_hitter_zone_pairs_job = _taxi_report(heavy_hitter_zone_pairs)
+
+
+def zone_flow_rank(facts: DataFrame, zones: DataFrame, scratch_path: str) -> DataFrame:
+    """PageRank of zones in the trip-flow graph (each trip an edge pickup -> dropoff)."""
+    edges = facts.groupBy(
+        F.col("pickup_locationid").alias("src"), F.col("dropoff_locationid").alias("dst")
+    ).agg(F.count(F.lit(1)).alias("weight"))
+    ranks = pagerank(edges, scratch_path)
+    names = _small(zones.select(F.col("locationid").alias("node"), "zone"))
+    return ranks.join(names, "node", "left").select(F.col("node").alias("locationid"), "zone", "rank")
+
+
+def zone_flow_rank_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = Workspace.create(spark, "zone_flow_rank")
+    return zone_flow_rank(fact_trips_from(spark, source_dir), zones_from(spark, source_dir), ws.path("pagerank"))

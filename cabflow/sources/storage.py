@@ -61,6 +61,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def cut_lineage(df: DataFrame, fallback_path: str) -> DataFrame:
+    """Materialise ``df`` and return a DataFrame with a short plan.
+
+    Uses a reliable checkpoint in the session's checkpoint folder; without one, the
+    rows are written as Parquet under ``fallback_path`` (a shared folder) instead.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    df.write.mode("overwrite").parquet(fallback_path)
+    return df.sparkSession.read.parquet(fallback_path)
+
+
 def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Rebuild a catalog table in full from ``df``, stored as Parquet at ``path``.
 
