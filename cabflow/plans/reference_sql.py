@@ -50,7 +50,7 @@ DEPENDS_ON["quality_report"] = [
 DEPENDS_ON["staging_rejects"] = []
 for _name in [
     "ingest_month", "backfill_ingest", "resume_backfill_ingest", "load_month", "backfill_load",
-    "reload_month_replace", "preview_batch",
+    "reload_month_replace", "preview_batch", "stream_ingest_landing",
 ]:
     DEPENDS_ON[_name] = ["yellow_lake"]
 
