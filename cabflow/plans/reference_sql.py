@@ -26,7 +26,7 @@ for _name in [
     "revenue_by_borough_month", "zone_pair_trip_flows", "hourly_pickup_demand",
     "payment_mix_monthly", "tip_share_by_payment", "trip_duration_by_zone",
     "vendor_monthly_share", "daily_revenue_running_total", "revenue_by_rate_code",
-    "trip_plausibility_report",
+    "trip_plausibility_report", "heavy_hitter_zone_pairs",
 ]:
     DEPENDS_ON[_name] = ["fact_trips"]
 for _name in ["airport_trip_revenue", "zone_coverage_gaps", "service_zone_revenue"]:

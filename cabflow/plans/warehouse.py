@@ -21,11 +21,12 @@ from cabflow.config import ACCEPTED_PAYMENT_TYPES
 from cabflow.operators.quality import (
     REPORT_SCHEMA,
     Check,
-    check_accepted_values,
-    check_not_null,
-    check_relationships,
-    check_unique,
-    failure_counts,
+    accepted_values_check,
+    fused_failure_counts,
+    grade,
+    not_null_check,
+    relationships_check,
+    unique_check,
 )
 from cabflow.plans import core
 from cabflow.plans.ingest import ingest, load
@@ -40,59 +41,51 @@ log = logging.getLogger(__name__)
 def staging_checks(model: str, staged: Callable[[], DataFrame], lookup: Callable[[], DataFrame], dropoff_severity: str) -> list[Check]:
     """The five declared checks of a taxi staging model."""
     return [
-        Check(model, "tripid", "unique", "warn", lambda: check_unique(staged(), "tripid")),
-        Check(model, "tripid", "not_null", "warn", lambda: check_not_null(staged(), "tripid")),
-        Check(
-            model, "pickup_locationid", "relationships", "warn",
-            lambda: check_relationships(staged(), "pickup_locationid", lookup(), "locationid"),
-        ),
-        Check(
-            model, "dropoff_locationid", "relationships", dropoff_severity,
-            lambda: check_relationships(staged(), "dropoff_locationid", lookup(), "locationid"),
-        ),
-        Check(
-            model, "payment_type", "accepted_values", "warn",
-            lambda: check_accepted_values(staged(), "payment_type", ACCEPTED_PAYMENT_TYPES),
-        ),
+        unique_check(model, "tripid", "warn", staged),
+        not_null_check(model, "tripid", "warn", staged),
+        relationships_check(model, "pickup_locationid", "warn", staged, lookup, "locationid"),
+        relationships_check(model, "dropoff_locationid", dropoff_severity, staged, lookup, "locationid"),
+        accepted_values_check(model, "payment_type", "warn", staged, ACCEPTED_PAYMENT_TYPES),
     ]
 
 
 def fhvhv_staging_checks(staged: Callable[[], DataFrame], lookup: Callable[[], DataFrame]) -> list[Check]:
     model = "stg_fhvhv_tripdata"
     return [
-        Check(model, "tripid", "unique", "warn", lambda: check_unique(staged(), "tripid")),
-        Check(model, "tripid", "not_null", "warn", lambda: check_not_null(staged(), "tripid")),
-        Check(
-            model, "pickup_locationid", "relationships", "warn",
-            lambda: check_relationships(staged(), "pickup_locationid", lookup(), "locationid"),
-        ),
-        Check(
-            model, "dropoff_locationid", "relationships", "warn",
-            lambda: check_relationships(staged(), "dropoff_locationid", lookup(), "locationid"),
-        ),
+        unique_check(model, "tripid", "warn", staged),
+        not_null_check(model, "tripid", "warn", staged),
+        relationships_check(model, "pickup_locationid", "warn", staged, lookup, "locationid"),
+        relationships_check(model, "dropoff_locationid", "warn", staged, lookup, "locationid"),
     ]
 
 
 def mart_check(model: str, column: str, mart: Callable[[], DataFrame]) -> Check:
-    return Check(model, column, "not_null", "error", lambda: check_not_null(mart(), column))
+    return not_null_check(model, column, "error", mart)
 
 
 def run_checks(spark: SparkSession, checks: list[Check], quarantine_root: str | None) -> list[dict]:
-    """Count violations of all checks in one job; keep failing checks' rows if asked."""
+    """Count violations, one pass per checked model; keep failing checks' rows if asked."""
     if not checks:
         return []
-    # One row per declared check: a handful of counts, not trip data.
-    counted = {(r["model"], r["column_name"], r["check_name"]): r for r in failure_counts(checks).collect()}
+    by_model: dict[str, list[Check]] = {}
+    for c in checks:
+        by_model.setdefault(c.model, []).append(c)
+    failures: dict[str, int] = {}
+    for model_checks in by_model.values():
+        frame = model_checks[0].model_frame
+        if frame is None:
+            failures.update({c.node: c.violations().count() for c in model_checks})
+        else:
+            failures.update(fused_failure_counts(frame(), model_checks))
     results = []
     for c in checks:
-        row = counted[(c.model, c.column_name, c.check_name)]
         result = {
             "model": c.model,
             "column_name": c.column_name,
             "check_name": c.check_name,
             "severity": c.severity,
-            "failures": int(row["failures"]),
-            "status": row["status"],
+            "failures": failures[c.node],
+            "status": grade(failures[c.node], c.severity),
         }
         if result["failures"] and quarantine_root:
             c.violations().write.mode("overwrite").parquet(f"{quarantine_root}/{c.node}")

@@ -41,7 +41,7 @@ for _name in [
     "zone_revenue_month_over_month", "fhvhv_company_monthly_share", "fhvhv_driver_pay_ratio",
     "fhvhv_shared_ride_match_rate", "fhvhv_wav_fulfilment", "fhvhv_pickup_wait_times",
     "fhv_base_monthly_trips", "cross_service_zone_month", "congestion_surcharge_monthly",
-    "trip_plausibility_report", "service_zone_revenue", "reconcile_mart_to_fact",
+    "trip_plausibility_report", "service_zone_revenue", "reconcile_mart_to_fact", "heavy_hitter_zone_pairs",
 ]:
     JOBS[_name] = getattr(reports, f"{_name}_job")
 
