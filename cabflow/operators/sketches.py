@@ -8,7 +8,7 @@ pair holding a third of all trips still moves one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # percentile_approx accuracy: the rank error is at most 1/accuracy of the group size.
@@ -28,9 +28,9 @@ def approx_quantiles(df: DataFrame, group_cols: list, value: Column, probabiliti
 def heavy_hitters(df: DataFrame, key_cols: list[str], min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of all rows, with their row counts.
 
-    The count per key is exact; the total is a window over the aggregated keys,
-    whose number is bounded by the key domain, not by the row count.
+    The count per key is exact (a two-phase aggregate). The total is a one-row
+    aggregate broadcast next to the keys, so no step gathers all keys in one task.
     """
     counts = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
-    total = F.sum("_n").over(Window.partitionBy())
-    return counts.withColumn("_total", total).where(F.col("_n") >= F.col("_total") * F.lit(min_share))
+    total = counts.agg(F.sum("_n").alias("_total"))
+    return counts.crossJoin(F.broadcast(total)).where(F.col("_n") >= F.col("_total") * F.lit(min_share))

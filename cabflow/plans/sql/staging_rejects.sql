@@ -31,7 +31,8 @@ c AS (
            CASE WHEN CAST(improvement_surcharge AS VARCHAR) ILIKE '%nan' THEN NULL ELSE improvement_surcharge END AS improvement_surcharge,
            CASE WHEN CAST(total_amount AS VARCHAR) ILIKE '%nan' THEN NULL ELSE total_amount END AS total_amount,
            CASE WHEN CAST(payment_type AS VARCHAR) ILIKE '%nan' THEN NULL ELSE payment_type END AS payment_type,
-           CASE WHEN CAST(congestion_surcharge AS VARCHAR) ILIKE '%nan' THEN NULL ELSE congestion_surcharge END AS congestion_surcharge
+           CASE WHEN CAST(congestion_surcharge AS VARCHAR) ILIKE '%nan' THEN NULL ELSE congestion_surcharge END AS congestion_surcharge,
+           CASE WHEN CAST(airport_fee AS VARCHAR) ILIKE '%nan' THEN NULL ELSE airport_fee END AS airport_fee
     FROM raw
 ),
 flagged AS (
@@ -50,7 +51,7 @@ ranked AS (
                  extra ASC NULLS LAST, mta_tax ASC NULLS LAST, tip_amount ASC NULLS LAST,
                  tolls_amount ASC NULLS LAST, ehail_fee ASC NULLS LAST, improvement_surcharge ASC NULLS LAST,
                  total_amount ASC NULLS LAST, payment_type ASC NULLS LAST, congestion_surcharge ASC NULLS LAST,
-                 source_file ASC NULLS LAST
+                 airport_fee ASC NULLS LAST, source_file ASC NULLS LAST
     ) AS rn
     FROM flagged WHERE filter_reason IS NULL
 )

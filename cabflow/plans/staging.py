@@ -86,18 +86,45 @@ def _taxi_columns(service: str) -> tuple[str, str]:
     return spec.pickup_column, spec.dropoff_column
 
 
-def survivor_order(df: DataFrame, service: str) -> list[Column]:
-    """Order deciding which row stands for a repeated trip key (first wins)."""
-    pickup, dropoff = _taxi_columns(service)
+def survivor_columns(df: DataFrame, service: str) -> list[str]:
+    """Columns, in priority order, deciding which row stands for a repeated trip key."""
+    _, dropoff = _taxi_columns(service)
     names = [
         "ratecodeid", "pulocationid", "dolocationid", dropoff, "store_and_fwd_flag",
         "passenger_count", "trip_distance", "trip_type", "fare_amount", "extra", "mta_tax",
         "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge", "total_amount",
-        "payment_type", "congestion_surcharge",
+        "payment_type", "congestion_surcharge", "airport_fee",
         # Copies of one row in two landing files tie on every value: the earlier file wins.
-        "source_file",
+        "source_file", "year", "month", "trip_id",
     ]
-    return [F.col(n).asc_nulls_last() for n in names if n in df.columns]
+    return [n for n in names if n in df.columns]
+
+
+def survivor_order(df: DataFrame, service: str) -> list[Column]:
+    """Sort order whose first row per trip key survives (ascending, NULL last)."""
+    return [F.col(n).asc_nulls_last() for n in survivor_columns(df, service)]
+
+
+def survivor_key(df: DataFrame, service: str) -> Column:
+    """The survivor order as one struct whose minimum is the surviving row.
+
+    Each value is preceded by its is-NULL flag, so NULLs sort last as in
+    ``survivor_order``.
+    """
+    parts = []
+    for i, name in enumerate(survivor_columns(df, service)):
+        parts += [F.col(name).isNull().alias(f"n{i}"), F.col(name).alias(f"v{i}")]
+    return F.struct(*parts)
+
+
+def survivors_by_aggregate(rows: DataFrame, service: str) -> DataFrame:
+    """Per trip key, the survivor's order struct, from a two-phase aggregate.
+
+    Unlike a window, the aggregate combines a key's rows on the map side, so a key
+    holding a large share of all rows never lands whole in one task.
+    """
+    pickup, _ = _taxi_columns(service)
+    return rows.groupBy("vendorid", pickup).agg(F.min(survivor_key(rows, service)).alias("_survivor"))
 
 
 def staging_filter(df: DataFrame, service: str) -> Column:
