@@ -13,10 +13,14 @@ Each batch:
 3. writes the new staged rows as its own ``batch_id`` partitions (rerunning the
    batch overwrites exactly those partitions, so a retry never doubles rows);
 4. recomputes the mart rows of every (service, month) the batch touched from the
-   state and swaps those month partitions in (dynamic partition overwrite).
-
-Mart rows of untouched months are never rewritten. Applying a batch twice
-changes nothing; a manifest of merged landing files makes a repeated merge a no-op.
+   state, writes a new mart version (the earlier version's other rows copied as
+   they are), and points the catalog table at it.
+
+The mart is bounded by zones x months x services, not by trip volume, so a new
+version is cheap; readers of the table see the old version or the new one, never
+a half-merged mart. Mart rows of untouched months keep their values exactly.
+Applying a batch twice changes nothing; a manifest of merged landing files makes a
+repeated merge a no-op.
 """
 
 from __future__ import annotations
@@ -50,19 +54,37 @@ def month_key(ts) -> "F.Column":
 class TripState:
     """Staged trips of all merged batches, and the mart built from them."""
 
-    def __init__(self, spark: SparkSession, root: str, zones: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, zones: DataFrame, table: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.zones = zones
+        self.table = table
 
     @property
     def state_path(self) -> str:
         return f"{self.root}/staged"
 
     @property
-    def mart_path(self) -> str:
+    def mart_root(self) -> str:
         return f"{self.root}/mart"
 
+    def mart_versions(self) -> list[int]:
+        """Committed mart versions, oldest first (a version is committed once it has _SUCCESS)."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.mart_root)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        versions = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                versions.append(int(name[2:]))
+        return sorted(versions)
+
+    def mart_path(self, version: int) -> str:
+        return f"{self.mart_root}/v={version}"
+
     @property
     def files_path(self) -> str:
         return f"{self.root}/_merged_files"
@@ -75,7 +97,11 @@ class TripState:
         return self.spark.read.parquet(self.state_path)
 
     def mart(self) -> DataFrame:
-        return self.spark.read.parquet(self.mart_path).select(*MART_COLUMNS)
+        """The latest committed mart version."""
+        versions = self.mart_versions()
+        if not versions:
+            raise ValueError("no mart has been built yet")
+        return self.spark.read.parquet(self.mart_path(versions[-1])).select(*MART_COLUMNS)
 
     def merged_files(self) -> DataFrame | None:
         if not path_exists(self.spark, self.files_path):
@@ -131,21 +157,34 @@ class TripState:
         return touched
 
     def rebuild_months(self, touched: list[tuple[str, int]]) -> None:
-        """Recompute the mart for the touched (service, month) pairs and swap them in."""
+        """Recompute the touched (service, month) pairs and commit a new mart version."""
         months = sorted({m for _, m in touched})
         services = sorted({s for s, _ in touched})
         state = self.spark.read.parquet(self.state_path).where(
             F.col("month_key").isin(months) & F.col("service_type").isin(services)
         )
-        facts = core.attach_zones(state, self.zones)
-        mart = core.dm_monthly_zone_revenue(facts).withColumn("month_key", month_key(F.col("revenue_month")))
-        (
-            mart.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("service_type", "month_key")
-            .parquet(self.mart_path)
-        )
-        log.info("mart months rebuilt: %s", touched)
+        pairs = self.spark.createDataFrame(touched, "service_type string, month_key int")
+        state = state.join(F.broadcast(pairs), ["service_type", "month_key"], "left_semi")
+        fresh = core.dm_monthly_zone_revenue(core.attach_zones(state, self.zones))
+        versions = self.mart_versions()
+        if versions:
+            current = self.mart().withColumn("month_key", month_key(F.col("revenue_month")))
+            kept = current.join(F.broadcast(pairs), ["service_type", "month_key"], "left_anti").drop("month_key")
+            fresh = kept.unionByName(fresh.select(*MART_COLUMNS))
+        version = versions[-1] + 1 if versions else 0
+        fresh.select(*MART_COLUMNS).write.mode("overwrite").parquet(self.mart_path(version))
+        if self.table:
+            self._point_table(version)
+        log.info("mart version %d committed; months rebuilt: %s", version, touched)
+
+    def _point_table(self, version: int) -> None:
+        """Swap the catalog table to a committed version in one metadata step."""
+        path = self.mart_path(version)
+        if self.spark.catalog.tableExists(self.table):
+            self.spark.sql(f"ALTER TABLE {self.table} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(self.table)
+        else:
+            self.spark.catalog.createTable(self.table, path=path, source="parquet")
 
     def merge_files(self, batches: dict[str, DataFrame]) -> list[tuple[str, int]]:
         """Merge landing rows whose files were not merged before; record the files."""
@@ -184,10 +223,10 @@ DEFAULT_CUT = 202307
 
 
 def upsert_monthly_revenue(
-    spark: SparkSession, source_dir: str, root: str, cut: int = DEFAULT_CUT
+    spark: SparkSession, source_dir: str, root: str, cut: int = DEFAULT_CUT, table: str | None = None
 ) -> DataFrame:
     """Build the mart from files before ``cut`` (yyyymm), then merge the later files."""
-    state = TripState(spark, root, core.zones_from(spark, source_dir))
+    state = TripState(spark, root, core.zones_from(spark, source_dir), table=table)
     rows = {s: with_file_month(read_trips(spark, source_dir, s)) for s in ("yellow", "green")}
     file_month = F.col("year") * 100 + F.col("month")
     state.merge_files({s: r.where(file_month < cut).drop("year", "month") for s, r in rows.items()})
@@ -196,6 +235,11 @@ def upsert_monthly_revenue(
 
 
 def upsert_monthly_revenue_job(spark: SparkSession, source_dir: str, cut: int = DEFAULT_CUT) -> DataFrame:
-    """The monthly zone revenue mart kept current by merging the files from ``cut`` on."""
+    """The monthly zone revenue mart kept current by merging the files from ``cut`` on.
+
+    The merged mart is published as the catalog table ``dm_monthly_zone_revenue_incremental``.
+    """
     ws = Workspace.create(spark, "upsert_monthly_revenue")
-    return upsert_monthly_revenue(spark, source_dir, ws.path("revenue"), cut)
+    return upsert_monthly_revenue(
+        spark, source_dir, ws.path("revenue"), cut, table="dm_monthly_zone_revenue_incremental"
+    )
