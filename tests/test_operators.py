@@ -78,3 +78,41 @@ def test_quantiles_within_rank_error(spark):
         rank = ordered.index(got)
         assert abs(rank - q * len(values)) <= 0.01 * len(values)
     assert row["trips"] == 5000
+
+
+def test_approx_distinct_trip_keys_within_five_percent(spark, sf001):
+    from cabflow.plans.audits import approx_distinct_trip_keys_job
+    from tests.conftest import duck_for
+
+    got = {(r["service"], r["source_file"]): (r["rows"], r["approx_keys"]) for r in approx_distinct_trip_keys_job(spark, sf001).collect()}
+    exact = duck_for(sf001).execute(
+        "SELECT 'yellow', source_file, count(*), count(DISTINCT (VendorID, tpep_pickup_datetime)) FROM yellow_trips GROUP BY 2 "
+        "UNION ALL SELECT 'green', source_file, count(*), count(DISTINCT (VendorID, lpep_pickup_datetime)) FROM green_trips GROUP BY 2"
+    ).fetchall()
+    assert len(exact) == len(got)
+    for service, name, rows, keys in exact:
+        got_rows, approx = got[(service, name)]
+        assert got_rows == rows
+        assert abs(approx - keys) <= 0.05 * keys
+
+
+def test_approx_fare_quantiles_rank_error(spark, sf001):
+    from cabflow.plans.core import fact_trips_from
+    from cabflow.plans.reports import approx_fare_quantiles
+
+    facts = fact_trips_from(spark, sf001)
+    got = {(r["revenue_zone"], r["service_type"]): r for r in approx_fare_quantiles(facts).collect()}
+    fares = {}
+    for r in facts.select("pickup_zone", "service_type", "fare_amount").collect():
+        fares.setdefault((r[0], r[1]), []).append(float(r[2]))
+    assert set(fares) == set(got)
+    for key, values in fares.items():
+        values.sort()
+        n = len(values)
+        assert got[key]["trips"] == n
+        for q, name in ((0.5, "median_fare"), (0.9, "p90_fare")):
+            value = got[key][name]
+            lo, hi = values.index(value), n - 1 - values[::-1].index(value)
+            # Some rank holding the value lies within 1% of trips (at least one row) of q * n.
+            target = q * n
+            assert min(abs(r - target) for r in (lo, hi, min(max(target, lo), hi))) <= max(0.01 * n, 1)
