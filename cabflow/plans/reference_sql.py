@@ -79,3 +79,25 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+
+DEPENDS_ON["yellow_rows"] = []
+for _name in [
+    "scan_monthly_files", "normalize_timestamps", "fill_passenger_count", "filter_vendor_present",
+    "filter_pickup_range", "filter_positive_fare", "surrogate_key", "truncate_to_month",
+    "cast_integer", "cast_timestamp", "check_not_null",
+]:
+    DEPENDS_ON[_name] = ["yellow_rows"]
+for _name in ["vendor_name", "payment_type_description", "rate_description", "company_name", "load_zone_seed"]:
+    DEPENDS_ON[_name] = []
+DEPENDS_ON["surrogate_key"] = ["yellow_rows"]
+DEPENDS_ON["check_unique"] = ["yellow_rows", "surrogate_key"]
+for _name in ["check_relationships", "check_accepted_values", "tag_service_type", "default_yellow_columns"]:
+    DEPENDS_ON[_name] = ["stg_yellow_tripdata"]
+for _name in ["group_zone_month_service", "sum_revenue", "count_trips", "average_trip_metrics"]:
+    DEPENDS_ON[_name] = ["dm_monthly_zone_revenue"]
+DEPENDS_ON["filter_known_zones"] = ["dim_zones"]
+DEPENDS_ON["union_services"] = ["stg_green_tripdata", "stg_yellow_tripdata"]
+for _name in ["join_pickup_zone", "join_dropoff_zone"]:
+    DEPENDS_ON[_name] = ["union_services", "dim_zones"]
+for _name in ["scan_lake", "scan_table"]:
+    DEPENDS_ON[_name] = ["yellow_lake"]

@@ -237,3 +237,18 @@ def test_drifting_types_reconcile_to_double(spark):
     merged = reconcile_frames([jan, feb])
     assert merged.schema["passengercount"].dataType == T.DoubleType()
     assert sorted(r[0] for r in merged.collect()) == [1.0, 1.5]
+
+
+def test_zone_seed_csv_keeps_na_text(spark, tmp_path):
+    from cabflow.sources.zones import read_zone_seed_csv
+
+    # A made-up three-row seed in the quoted CSV layout.
+    seed = tmp_path / "zones.csv"
+    seed.write_text(
+        '"LocationID","Borough","Zone","service_zone"\n'
+        '"1","EWR","Newark Airport","EWR"\n'
+        '"264","Unknown","NV","N/A"\n'
+        '"265","Unknown","NA","N/A"\n'
+    )
+    rows = read_zone_seed_csv(spark, str(seed)).collect()
+    assert [tuple(r) for r in rows] == [(1, "EWR", "Newark Airport", "EWR"), (264, "Unknown", "NV", "N/A"), (265, "Unknown", "NA", "N/A")]

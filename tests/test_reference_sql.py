@@ -2,7 +2,7 @@
 
 import pytest
 
-from cabflow.plans import audits, core, ingest, reports, staging, warehouse
+from cabflow.plans import audits, core, ingest, reports, staging, steps, warehouse
 from cabflow.plans.reference_sql import reference_sql
 from tests.compare import diff_rows
 from tests.conftest import duck_for
@@ -45,8 +45,20 @@ for _name in [
 ]:
     JOBS[_name] = getattr(reports, f"{_name}_job")
 
+for _name in [
+    "scan_monthly_files", "normalize_timestamps", "fill_passenger_count", "filter_vendor_present",
+    "filter_pickup_range", "filter_positive_fare", "surrogate_key", "vendor_name", "payment_type_description",
+    "rate_description", "company_name", "truncate_to_month", "cast_integer", "cast_timestamp", "check_unique",
+    "check_not_null", "check_relationships", "check_accepted_values", "group_zone_month_service", "sum_revenue",
+    "count_trips", "average_trip_metrics", "filter_known_zones", "union_services", "tag_service_type",
+    "default_yellow_columns", "join_pickup_zone", "join_dropoff_zone", "scan_lake", "scan_table",
+]:
+    JOBS[_name] = getattr(steps, f"{_name}_job")
+
 # The flagship mart refuses to publish NULL totals, which the odd tables contain.
-ODD_SKIP = {"dm_monthly_zone_revenue"}
+ODD_SKIP = {
+    "dm_monthly_zone_revenue", "group_zone_month_service", "sum_revenue", "count_trips", "average_trip_metrics",
+}
 
 
 @pytest.fixture(scope="module")
