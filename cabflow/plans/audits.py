@@ -8,9 +8,8 @@ why, late rows per landing file, and per-file row counts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cabflow.config import (
     ACCEPTED_PAYMENT_TYPES,
@@ -20,7 +19,7 @@ from cabflow.config import (
     TAXI_SERVICES,
     service_spec,
 )
-from cabflow.functions import month_start, nan_to_null, round_to_long, surrogate_key
+from cabflow.functions import nan_to_null, round_to_long, surrogate_key
 from cabflow.operators.joins import fits_broadcast
 from cabflow.plans.core import MAX_BROADCAST_ZONES
 from cabflow.plans.ingest import backfill_ingest_job

@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.config import SERVICE_SPECS
-from cabflow.functions import month_start
 from cabflow.plans import core
 from cabflow.plans.staging import STAGING_COLUMNS, stage_taxi_trips
 from cabflow.sources.landing import read_trips, with_file_month

@@ -135,3 +135,32 @@ def test_stream_trip_state_counts_each_key_once(spark, sf0001):
     batch = core.stage_taxi_trips(read_trips(spark, sf0001, "yellow"), "yellow")
     assert staged.count() == batch.count() == staged.select("tripid").distinct().count()
     assert dt.datetime(2009, 1, 1) <= staged.agg(F.min("pickup_datetime")).first()[0]
+
+
+def test_warehouse_error_skips_dependants(spark, sf0001):
+    from cabflow.plans.warehouse import build_in_order, taxi_warehouse_models
+    from cabflow.sources.zones import read_zone_lookup
+
+    ws = Workspace.create(spark, "test-warehouse")
+
+    def raw(service):
+        rows = read_trips(spark, sf0001, service)
+        if service == "green":
+            # One green trip gets a made-up dropoff id missing from the lookup: an error.
+            first = rows.where(F.col("vendorid").isNotNull() & (F.col("fare_amount") > 0)).limit(1)
+            rows = rows.unionByName(
+                first.withColumn("dolocationid", F.lit(999).cast("long")).withColumn(
+                    "lpep_pickup_datetime", F.lit("2022-06-01 12:00:00").cast("timestamp_ntz")
+                )
+            )
+        return rows
+
+    models = taxi_warehouse_models(spark, ws, lambda: read_zone_lookup(spark, sf0001), raw)
+    status = {r["node"]: r["status"] for r in build_in_order(spark, models).collect()}
+    assert status["stg_green_tripdata.dropoff_locationid.relationships"] == "error"
+    assert status["stg_green_tripdata"] == "built"
+    assert status["stg_yellow_tripdata"] == "built"
+    assert status["fact_trips"] == "skipped"
+    assert status["dm_monthly_zone_revenue"] == "skipped"
+    assert status["dm_monthly_zone_revenue.revenue_monthly_total_amount.not_null"] == "skipped"
+    assert list(status)[:3] == ["taxi_zone_lookup", "dim_zones", "stg_green_tripdata"]
