@@ -101,3 +101,6 @@ for _name in ["join_pickup_zone", "join_dropoff_zone"]:
     DEPENDS_ON[_name] = ["union_services", "dim_zones"]
 for _name in ["scan_lake", "scan_table"]:
     DEPENDS_ON[_name] = ["yellow_lake"]
+DEPENDS_ON["cast_numeric"] = ["yellow_rows"]
+DEPENDS_ON["absolute_amounts"] = ["yellow_rows", "cast_numeric"]
+DEPENDS_ON["drop_exact_duplicates"] = ["yellow_rows"]

@@ -52,6 +52,7 @@ for _name in [
     "check_not_null", "check_relationships", "check_accepted_values", "group_zone_month_service", "sum_revenue",
     "count_trips", "average_trip_metrics", "filter_known_zones", "union_services", "tag_service_type",
     "default_yellow_columns", "join_pickup_zone", "join_dropoff_zone", "scan_lake", "scan_table",
+    "cast_numeric", "absolute_amounts", "drop_exact_duplicates",
 ]:
     JOBS[_name] = getattr(steps, f"{_name}_job")
 
