@@ -12,9 +12,9 @@ Each batch:
 2. drops keys already present in earlier batches (anti join on pruned months);
 3. writes the new staged rows as its own ``batch_id`` partitions (rerunning the
    batch overwrites exactly those partitions, so a retry never doubles rows);
-4. recomputes the mart rows of every (service, month) the batch touched from the
-   state, writes a new mart version (the earlier version's other rows copied as
-   they are), and points the catalog table at it.
+4. recomputes, from the state, the mart groups (zone, month, service) that the
+   batch's new trips fall in, writes a new mart version (every other group copied
+   as it is), and points the catalog table at it.
 
 The mart is bounded by zones x months x services, not by trip volume, so a new
 version is cheap; readers of the table see the old version or the new one, never
@@ -31,10 +31,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.config import SERVICE_SPECS
+from cabflow.functions import month_start
 from cabflow.plans import core
 from cabflow.plans.staging import STAGING_COLUMNS, stage_taxi_trips
 from cabflow.sources.landing import read_trips, with_file_month
-from cabflow.sources.storage import Workspace, path_exists
+from cabflow.sources.storage import Workspace, cut_lineage, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -152,29 +153,51 @@ class TripState:
             )
         finally:
             candidates.unpersist()
-        self.rebuild_months(touched)
+        self.rebuild_groups(touched, batch_id)
         return touched
 
-    def rebuild_months(self, touched: list[tuple[str, int]]) -> None:
-        """Recompute the touched (service, month) pairs and commit a new mart version."""
-        months = sorted({m for _, m in touched})
-        services = sorted({s for s, _ in touched})
-        state = self.spark.read.parquet(self.state_path).where(
-            F.col("month_key").isin(months) & F.col("service_type").isin(services)
-        )
+    def rebuild_groups(self, touched: list[tuple[str, int]], batch_id: int) -> None:
+        """Recompute the mart groups holding this batch's new trips; commit a new version."""
         pairs = self.spark.createDataFrame(touched, "service_type string, month_key int")
+        months = sorted({m for _, m in touched})
+        state = self.spark.read.parquet(self.state_path).where(F.col("month_key").isin(months))
         state = state.join(F.broadcast(pairs), ["service_type", "month_key"], "left_semi")
-        fresh = core.dm_monthly_zone_revenue(core.attach_zones(state, self.zones))
+        facts = core.attach_zones(state, self.zones).withColumns(
+            {"_zone": F.col("pickup_zone"), "_month": month_start(F.col("pickup_datetime"))}
+        )
+        # Groups of the batch's new trips: bounded by zones x touched months x services.
+        affected = cut_lineage(
+            facts.where(F.col("batch_id") == batch_id)
+            .select(
+                F.col("_zone").alias("a_zone"),
+                F.col("_month").alias("a_month"),
+                F.col("service_type").alias("a_service"),
+            )
+            .distinct(),
+            f"{self.root}/_affected/batch={batch_id}",
+        )
+        in_affected = facts.join(
+            F.broadcast(affected),
+            (F.col("_zone") == F.col("a_zone"))
+            & (F.col("_month") == F.col("a_month"))
+            & (F.col("service_type") == F.col("a_service")),
+            "left_semi",
+        ).drop("_zone", "_month")
+        fresh = core.dm_monthly_zone_revenue(in_affected).select(*MART_COLUMNS)
         versions = self.mart_versions()
         if versions:
-            current = self.mart().withColumn("month_key", month_key(F.col("revenue_month")))
-            kept = current.join(F.broadcast(pairs), ["service_type", "month_key"], "left_anti").drop("month_key")
-            fresh = kept.unionByName(fresh.select(*MART_COLUMNS))
+            groups = affected.select(
+                F.col("a_zone").alias("revenue_zone"),
+                F.col("a_month").alias("revenue_month"),
+                F.col("a_service").alias("service_type"),
+            )
+            kept = self.mart().join(F.broadcast(groups), ["revenue_zone", "revenue_month", "service_type"], "left_anti")
+            fresh = kept.unionByName(fresh)
         version = versions[-1] + 1 if versions else 0
-        fresh.select(*MART_COLUMNS).write.mode("overwrite").parquet(self.mart_path(version))
+        fresh.write.mode("overwrite").parquet(self.mart_path(version))
         if self.table:
             self._point_table(version)
-        log.info("mart version %d committed; months rebuilt: %s", version, touched)
+        log.info("mart version %d committed for batch %d", version, batch_id)
 
     def _point_table(self, version: int) -> None:
         """Swap the catalog table to a committed version in one metadata step."""
