@@ -16,6 +16,7 @@ doubles it; ``reload_month`` replaces the month's partition instead.
 from __future__ import annotations
 
 import logging
+import re
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from cabflow.config import service_spec
 from cabflow.functions import nan_to_null
 from cabflow.operators.dedupe import drop_exact_duplicates, number_in_order
 from cabflow.sources import lake
-from cabflow.sources.landing import landing_file_name, parse_times, read_trips, with_file_month
+from cabflow.sources.landing import FILE_NAME_PATTERN, landing_file_name, parse_times, read_landing_files, read_trips, with_file_month
 from cabflow.sources.storage import Workspace, path_exists
 
 log = logging.getLogger(__name__)
@@ -83,6 +84,30 @@ def ingest(
     return written
 
 
+def ingest_files(spark: SparkSession, paths: list[str], service: str, lake_root: str) -> DataFrame:
+    """Land separate monthly landing files (named '{service}_tripdata_{YYYY}-{MM}.parquet').
+
+    Files whose column types drift are read in one scan per schema and reconciled
+    by casts to a common type; each file's month is replaced in the lake.
+    """
+    landed = landed_rows(read_landing_files(spark, paths), service)
+    lake.write_months(landed, lake_root)
+    written = lake.read_lake(spark, lake_root, landed.schema)
+    months = sorted({file_month_of(p.rstrip("/").rsplit("/", 1)[-1]) for p in paths})
+    written = lake.read_months(spark, lake_root, months, landed.schema)
+    lake.record_months(spark, lake_root, written.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows")))
+    log_batch(written, service)
+    return written
+
+
+def file_month_of(name: str) -> tuple[int, int]:
+    """(year, month) of a landing file name."""
+    match = re.match(FILE_NAME_PATTERN, name)
+    if not match:
+        raise ValueError(f"not a landing file name: {name!r}")
+    return int(match.group(2)), int(match.group(3))
+
+
 def resume_ingest(
     spark: SparkSession,
     source_dir: str,

@@ -164,3 +164,37 @@ def test_warehouse_error_skips_dependants(spark, sf0001):
     assert status["dm_monthly_zone_revenue"] == "skipped"
     assert status["dm_monthly_zone_revenue.revenue_monthly_total_amount.not_null"] == "skipped"
     assert list(status)[:3] == ["taxi_zone_lookup", "dim_zones", "stg_green_tripdata"]
+
+
+def test_landing_files_with_drifting_types_land_as_double(spark):
+    ws = Workspace.create(spark, "test-drift")
+    # Two made-up landing files: passenger_count is int64 in January, double in February.
+    jan = spark.createDataFrame(
+        [(1, dt.datetime(2021, 1, 3, 8, 0), dt.datetime(2021, 1, 3, 8, 9), 2)],
+        "VendorID long, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, passenger_count long",
+    )
+    feb = spark.createDataFrame(
+        [(2, dt.datetime(2021, 2, 4, 9, 0), dt.datetime(2021, 2, 4, 9, 5), 1.5), (2, dt.datetime(2021, 2, 4, 9, 0), dt.datetime(2021, 2, 4, 9, 5), 1.5)],
+        "VendorID long, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, passenger_count double",
+    )
+    paths = []
+    for frame, name in ((jan, "yellow_tripdata_2021-01.parquet"), (feb, "yellow_tripdata_2021-02.parquet")):
+        folder = ws.path("landing-staging", name)
+        frame.coalesce(1).write.parquet(folder)
+        part = [f for f in spark.read.parquet(folder).inputFiles()][0]
+        paths.append((part, name))
+    # Landing files carry their month in their own name; copy each part under that name.
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    named = []
+    for part, name in paths:
+        src = jvm.org.apache.hadoop.fs.Path(part)
+        dst = jvm.org.apache.hadoop.fs.Path(ws.path("landing", name))
+        jvm.org.apache.hadoop.fs.FileUtil.copy(src.getFileSystem(conf), src, dst.getFileSystem(conf), dst, False, conf)
+        named.append(ws.path("landing", name))
+    from cabflow.plans.ingest import ingest_files
+
+    landed = ingest_files(spark, named, "yellow", ws.lake("yellow"))
+    rows = sorted((r["year"], r["month"], r["passenger_count"], r["trip_id"]) for r in landed.collect())
+    assert landed.schema["passenger_count"].dataType.typeName() == "double"
+    assert rows == [(2021, 1, 2.0, 1), (2021, 2, 1.5, 1)]
