@@ -52,12 +52,6 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence) -> DataF
     )
 
 
-def require_not_null(df: DataFrame, column: str, model: str) -> None:
-    """Raise ``DataCheckError`` if any row of ``df`` has ``column`` NULL."""
-    if not check_not_null(df, column).select(column).limit(1).isEmpty():
-        raise DataCheckError(f"{model}.{column} has NULL values; error-severity not_null check failed")
-
-
 @dataclass(frozen=True)
 class Check:
     """A declared check on one column of one model.

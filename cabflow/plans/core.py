@@ -7,12 +7,12 @@ roles (pickup and dropoff) reuse one broadcast exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions import exact_mean, month_start, rate_description, relabel_service_zone
 from cabflow.operators.joins import fits_broadcast
-from cabflow.operators.quality import require_not_null
+from cabflow.operators.quality import DataCheckError
 from cabflow.plans.staging import stage_fhvhv_trips, stage_taxi_trips
 from cabflow.sources.landing import read_trips
 from cabflow.sources.storage import Workspace, publish_table
@@ -193,16 +193,31 @@ def fact_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_table(fact_trips_from(spark, source_dir), "fact_trips", ws.table("fact_trips"))
 
 
+def publish_checked(df: DataFrame, name: str, path: str, not_null_column: str) -> DataFrame:
+    """Publish ``df`` as table ``name``, then fail the build if ``not_null_column`` has NULLs.
+
+    The NULL count is observed while the table is written, so the check costs no
+    extra pass; as in a model build, the table is published before its test fails.
+    """
+    observation = Observation(f"{name}_not_null")
+    observed = df.observe(observation, F.count_if(F.col(not_null_column).isNull()).alias("nulls"))
+    published = publish_table(observed, name, path)
+    if observation.get["nulls"]:
+        raise DataCheckError(
+            f"{name}.{not_null_column} has {observation.get['nulls']} NULL values; error-severity not_null check failed"
+        )
+    return published
+
+
 def dm_monthly_zone_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish ``dm_monthly_zone_revenue``; fail if any total is NULL."""
     ws = Workspace.create(spark, "dm_monthly_zone_revenue")
-    mart = publish_table(
+    return publish_checked(
         dm_monthly_zone_revenue(fact_trips_from(spark, source_dir)),
         "dm_monthly_zone_revenue",
         ws.table("dm_monthly_zone_revenue"),
+        "revenue_monthly_total_amount",
     )
-    require_not_null(mart, "revenue_monthly_total_amount", "dm_monthly_zone_revenue")
-    return mart
 
 
 def fact_trips_fhvhv_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,10 +229,9 @@ def fact_trips_fhvhv_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dm_monthly_zone_revenue_fhvhv_job(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace.create(spark, "dm_monthly_zone_revenue_fhvhv")
-    mart = publish_table(
+    return publish_checked(
         dm_monthly_zone_revenue_fhvhv(fact_trips_fhvhv_from(spark, source_dir)),
         "dm_monthly_zone_revenue_fhvhv",
         ws.table("dm_monthly_zone_revenue_fhvhv"),
+        "revenue_monthly_fhvhv_total_amount",
     )
-    require_not_null(mart, "revenue_monthly_fhvhv_total_amount", "dm_monthly_zone_revenue_fhvhv")
-    return mart
