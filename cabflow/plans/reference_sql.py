@@ -104,3 +104,5 @@ for _name in ["scan_lake", "scan_table"]:
 DEPENDS_ON["cast_numeric"] = ["yellow_rows"]
 DEPENDS_ON["absolute_amounts"] = ["yellow_rows", "cast_numeric"]
 DEPENDS_ON["drop_exact_duplicates"] = ["yellow_rows"]
+DEPENDS_ON["zone_revenue_by_hour_band"] = ["fact_trips"]
+DEPENDS_ON["fhvhv_trip_time_by_zone"] = ["fact_trips_fhvhv"]

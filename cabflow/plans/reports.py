@@ -563,3 +563,66 @@ def zone_flow_rank(facts: DataFrame, zones: DataFrame, scratch_path: str) -> Dat
 def zone_flow_rank_job(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace.create(spark, "zone_flow_rank")
     return zone_flow_rank(fact_trips_from(spark, source_dir), zones_from(spark, source_dir), ws.path("pagerank"))
+
+
+# Added reports ----------------------------------------------------------------------------
+
+# Time-of-day bands of the pickup hour: (name, first hour, last hour), covering 0-23.
+HOUR_BANDS = [
+    ("night", 0, 5),
+    ("morning_peak", 6, 9),
+    ("midday", 10, 15),
+    ("evening_peak", 16, 19),
+    ("evening", 20, 23),
+]
+
+
+def hour_band(ts: Column) -> Column:
+    hour = F.hour(ts)
+    expr = None
+    for name, first, last in HOUR_BANDS:
+        expr = (F.when if expr is None else expr.when)(hour.between(first, last), F.lit(name))
+    return expr
+
+
+def zone_revenue_by_hour_band(facts: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup zone name, month, service and time-of-day band."""
+    return (
+        _month(facts)
+        .groupBy(
+            F.col("pickup_zone").alias("revenue_zone"),
+            MONTH,
+            "service_type",
+            hour_band(F.col("pickup_datetime")).alias("hour_band"),
+        )
+        .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total"))
+    )
+
+
+# Trips longer than this many seconds count as long trips.
+LONG_TRIP_SECONDS = 3_600
+
+
+def fhvhv_trip_time_by_zone(facts: DataFrame) -> DataFrame:
+    """High-volume trip time and speed per pickup zone id and month.
+
+    avg_trip_minutes averages trip_time over trips that have one; avg_mph averages
+    the speed of trips with positive miles and time; long_trips counts trips over
+    an hour.
+    """
+    timed = F.col("trip_time") > 0
+    mph = F.when(timed & (F.col("trip_miles") > 0), F.col("trip_miles").cast("double") / (F.col("trip_time") / 3600.0))
+    return (
+        _month(facts)
+        .groupBy("pickup_locationid", MONTH)
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            (F.avg("trip_time") / 60.0).cast("double").alias("avg_trip_minutes"),
+            F.avg(mph).cast("double").alias("avg_mph"),
+            _count_if(F.col("trip_time") > LONG_TRIP_SECONDS).alias("long_trips"),
+        )
+    )
+
+
+zone_revenue_by_hour_band_job = _taxi_report(zone_revenue_by_hour_band)
+fhvhv_trip_time_by_zone_job = _fhvhv_report(fhvhv_trip_time_by_zone)

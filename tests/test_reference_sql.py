@@ -42,6 +42,7 @@ for _name in [
     "fhvhv_shared_ride_match_rate", "fhvhv_wav_fulfilment", "fhvhv_pickup_wait_times",
     "fhv_base_monthly_trips", "cross_service_zone_month", "congestion_surcharge_monthly",
     "trip_plausibility_report", "service_zone_revenue", "reconcile_mart_to_fact", "heavy_hitter_zone_pairs",
+    "zone_revenue_by_hour_band", "fhvhv_trip_time_by_zone",
 ]:
     JOBS[_name] = getattr(reports, f"{_name}_job")
 
