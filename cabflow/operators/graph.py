@@ -24,7 +24,7 @@ def pagerank(
     edges: DataFrame,
     scratch_path: str,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-8,
     max_iterations: int = 500,
     steps_per_check: int = 10,
 ) -> DataFrame:
