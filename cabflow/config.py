@@ -5,8 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 # Pickups accepted by staging: from the first bound to the second, both inclusive.
-# The upper bound is midnight at the start of 2023-12-31, as the original models compare
-# a timestamp with a date string.
+# The upper bound is midnight at the start of 2023-12-31: a pickup later that day is out.
 PICKUP_LOWER_BOUND = "2009-01-01 00:00:00"
 PICKUP_UPPER_BOUND = "2023-12-31 00:00:00"
 
