@@ -256,30 +256,37 @@ def _per_service(spark: SparkSession, source_dir: str, services, fn) -> DataFram
 
 
 def profile_batches_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing file of every service: rows, distinct rows, copies and columns."""
     return _per_service(spark, source_dir, SERVICES, profile_batch)
 
 
 def audit_missing_passengers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per taxi service and file month: missing passenger counts before and after the fill."""
     return _per_service(spark, source_dir, TAXI_SERVICES, audit_missing_passengers)
 
 
 def late_rows_by_file_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing file: rows before, after or outside their file's month and the accepted range."""
     return _per_service(spark, source_dir, SERVICES, late_rows_by_file)
 
 
 def check_unique_trip_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw taxi trip keys held by more than one raw row."""
     return _per_service(spark, source_dir, TAXI_SERVICES, check_unique_trip_keys)
 
 
 def check_not_null_vendor_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw taxi row without a vendor."""
     return _per_service(spark, source_dir, TAXI_SERVICES, check_not_null_vendor)
 
 
 def check_accepted_payment_types_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw taxi payment codes outside 1-6, with their row counts."""
     return _per_service(spark, source_dir, TAXI_SERVICES, check_accepted_payment_types)
 
 
 def check_relationships_zones_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip zone ids of every service missing from the zone lookup, with row counts."""
     zones = read_zone_lookup(spark, source_dir)
     return _per_service(
         spark, source_dir, SERVICES, lambda rows, s: check_relationships_zones(rows, s, zones)
@@ -287,10 +294,12 @@ def check_relationships_zones_job(spark: SparkSession, source_dir: str) -> DataF
 
 
 def duplicate_trip_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Taxi trip keys held by several filtered rows, and how many of them differ."""
     return _per_service(spark, source_dir, TAXI_SERVICES, duplicate_trip_keys)
 
 
 def approx_distinct_trip_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per taxi landing file: exact rows and estimated distinct trip keys."""
     return _per_service(spark, source_dir, TAXI_SERVICES, approx_distinct_trip_keys)
 
 

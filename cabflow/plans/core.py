@@ -221,6 +221,7 @@ def dm_monthly_zone_revenue_job(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def fact_trips_fhvhv_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the high-volume trip fact, rebuilt in full, and return it."""
     ws = Workspace.create(spark, "fact_trips_fhvhv")
     return publish_table(
         fact_trips_fhvhv_from(spark, source_dir), "fact_trips_fhvhv", ws.table("fact_trips_fhvhv")
@@ -228,6 +229,7 @@ def fact_trips_fhvhv_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dm_monthly_zone_revenue_fhvhv_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the high-volume monthly mart; fail if any total is NULL."""
     ws = Workspace.create(spark, "dm_monthly_zone_revenue_fhvhv")
     return publish_checked(
         dm_monthly_zone_revenue_fhvhv(fact_trips_fhvhv_from(spark, source_dir)),

@@ -517,6 +517,7 @@ def reconcile_mart_to_fact_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def fhv_base_monthly_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For-hire trips per dispatching base and landing-file month."""
     return fhv_base_monthly_trips(read_trips(spark, source_dir, "fhv"))
 
 
@@ -561,6 +562,7 @@ def zone_flow_rank(facts: DataFrame, zones: DataFrame, scratch_path: str) -> Dat
 
 
 def zone_flow_rank_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank of zones in the trip-flow graph of the taxi fact."""
     ws = Workspace.create(spark, "zone_flow_rank")
     return zone_flow_rank(fact_trips_from(spark, source_dir), zones_from(spark, source_dir), ws.path("pagerank"))
 

@@ -88,24 +88,29 @@ def scan_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def normalize_timestamps_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yellow rows with their time columns parsed to wall-clock timestamps."""
     return parse_times(_yellow(spark, source_dir), "yellow")
 
 
 def fill_passenger_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yellow rows with a missing passenger count set to 0."""
     return fill_passenger_count(_yellow(spark, source_dir))
 
 
 def filter_vendor_present_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yellow rows that have a vendor."""
     return _yellow(spark, source_dir).where(F.col("vendorid").isNotNull())
 
 
 def filter_pickup_range_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yellow rows picked up inside the accepted date range."""
     lo = F.lit(PICKUP_LOWER_BOUND).cast("timestamp_ntz")
     hi = F.lit(PICKUP_UPPER_BOUND).cast("timestamp_ntz")
     return _yellow(spark, source_dir).where(F.col(PICKUP).between(lo, hi))
 
 
 def filter_positive_fare_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yellow rows with a fare above 0."""
     return _yellow(spark, source_dir).where(nan_to_null(F.col("fare_amount")) > 0)
 
 
@@ -115,15 +120,18 @@ def conform_trip_columns_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def default_yellow_columns_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The constant trip type and e-hail fee of staged yellow trips."""
     staged = stage_taxi_trips(_yellow(spark, source_dir), "yellow")
     return staged.select("tripid", "trip_type", "ehail_fee")
 
 
 def tag_service_type_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged yellow trips tagged with their service."""
     return stage_taxi_trips(_yellow(spark, source_dir), "yellow").withColumn("service_type", F.lit("Yellow"))
 
 
 def union_services_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged green and yellow trips in one frame, tagged by service."""
     green, yellow = _staged_pair(spark, source_dir)
     return green.withColumn("service_type", F.lit("Green")).unionByName(
         yellow.withColumn("service_type", F.lit("Yellow"))
@@ -131,6 +139,7 @@ def union_services_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def filter_known_zones_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zones whose borough is known."""
     return core.known_zones(core.zones_from(spark, source_dir))
 
 
@@ -174,18 +183,22 @@ MART_KEYS = ["revenue_zone", "revenue_month", "service_type"]
 
 
 def group_zone_month_service_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The revenue mart's groups: pickup zone name, month and service."""
     return _mart(spark, source_dir).select(*MART_KEYS)
 
 
 def sum_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The revenue mart's nine money sums per group."""
     return _mart(spark, source_dir).select(*MART_KEYS, *[dst for _, dst in core.REVENUE_SUMS])
 
 
 def count_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The revenue mart's trip count per group."""
     return _mart(spark, source_dir).select(*MART_KEYS, "total_monthly_trips")
 
 
 def average_trip_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The revenue mart's mean passenger count and trip distance per group."""
     return _mart(spark, source_dir).select(*MART_KEYS, "avg_montly_passenger_count", "avg_montly_trip_distance")
 
 
@@ -200,6 +213,7 @@ def dedupe_by_trip_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def surrogate_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The MD5 trip key of every raw yellow row."""
     rows = _yellow(spark, source_dir)
     types = [rows.schema["vendorid"].dataType, rows.schema[PICKUP].dataType]
     return rows.select(
@@ -209,6 +223,7 @@ def surrogate_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def vendor_name_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vendor codes of both taxi feeds with their names."""
     codes = _yellow(spark, source_dir).select("vendorid").unionByName(
         read_trips(spark, source_dir, "green").select("vendorid")
     ).distinct()
@@ -216,27 +231,32 @@ def vendor_name_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payment_type_description_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yellow payment codes with their descriptions."""
     codes = clean_doubles(_yellow(spark, source_dir).select("payment_type")).distinct()
     return codes.select("payment_type", payment_type_description(F.col("payment_type")).alias("payment_type_description"))
 
 
 def rate_description_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rounded yellow rate codes with their descriptions."""
     codes = _yellow(spark, source_dir).select(round_to_long(F.col("ratecodeid")).alias("ratecodeid")).distinct()
     return codes.select("ratecodeid", rate_description(F.col("ratecodeid")).alias("rate_description"))
 
 
 def company_name_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """High-volume licence numbers with their company names."""
     licences = read_trips(spark, source_dir, "fhvhv").select("hvfhs_license_num").distinct()
     return licences.select("hvfhs_license_num", company_name(F.col("hvfhs_license_num")).alias("company_name"))
 
 
 def truncate_to_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yellow pickups with the first instant of their calendar month."""
     return _yellow(spark, source_dir).select(
         F.col(PICKUP).alias("pickup_datetime"), month_start(F.col(PICKUP)).alias("revenue_month")
     )
 
 
 def cast_integer_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yellow codes and passenger counts rounded half away from zero to integers."""
     rows = _yellow(spark, source_dir)
     return rows.select(
         *[round_to_long(F.col(c)).alias(c) for c in ("vendorid", "ratecodeid", "pulocationid", "dolocationid", "passenger_count", "payment_type")]
@@ -244,11 +264,13 @@ def cast_integer_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cast_numeric_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yellow distance and money as decimal(38,9)."""
     rows = _yellow(spark, source_dir)
     return rows.select(*[to_money(F.col(c)).alias(c) for c in ["trip_distance", *TAXI_MONEY_COLUMNS] if c in rows.columns])
 
 
 def cast_timestamp_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yellow pickup and dropoff times as wall-clock timestamps."""
     rows = _yellow(spark, source_dir)
     return rows.select(
         F.col(PICKUP).cast("timestamp_ntz").alias("pickup_datetime"),
@@ -257,6 +279,7 @@ def cast_timestamp_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def absolute_amounts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yellow money columns as non-negative decimal(38,9)."""
     rows = _yellow(spark, source_dir)
     return rows.select(*[F.abs(to_money(F.col(c))).alias(c) for c in TAXI_MONEY_COLUMNS if c in rows.columns])
 

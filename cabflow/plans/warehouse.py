@@ -276,4 +276,5 @@ def quality_report(spark: SparkSession, source_dir: str, ws: Workspace) -> DataF
 
 
 def quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the sixteen declared checks and grade each pass, warn or error."""
     return quality_report(spark, source_dir, Workspace.create(spark, "quality"))
