@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.config import SERVICE_SPECS
@@ -54,11 +54,24 @@ def month_key(ts) -> "F.Column":
 class TripState:
     """Staged trips of all merged batches, and the mart built from them."""
 
-    def __init__(self, spark: SparkSession, root: str, zones: DataFrame, table: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        zones: DataFrame,
+        table: str | None = None,
+        survivor: str = "best",
+    ):
+        """``survivor``: 'best' keeps, per trip key, the row a full rebuild would keep
+        (a later batch's row replaces the stored one when it orders first);
+        'first_seen' keeps the first row ever merged, so staged rows are only appended."""
+        if survivor not in ("best", "first_seen"):
+            raise ValueError("survivor is 'best' or 'first_seen'")
         self.spark = spark
         self.root = root.rstrip("/")
         self.zones = zones
         self.table = table
+        self.best = survivor == "best"
 
     @property
     def state_path(self) -> str:
@@ -110,8 +123,15 @@ class TripState:
 
     # Writing -----------------------------------------------------------------
 
+    def current(self) -> DataFrame | None:
+        """The staged trip standing for each key: one row per (service, tripid)."""
+        staged = self.staged()
+        if staged is None or not self.best:
+            return staged
+        return resolve_survivors(staged)
+
     def stage_batch(self, raw: DataFrame, service: str) -> DataFrame:
-        staged = stage_taxi_trips(raw, service)
+        staged = stage_taxi_trips(raw, service, keep_order=self.best)
         return staged.withColumns(
             {
                 "service_type": F.lit(SERVICE_SPECS[service].service_type),
@@ -140,10 +160,18 @@ class TripState:
             new_rows = candidates
             if previous is not None:
                 months = sorted({m for _, m in touched})
-                seen = previous.where(
-                    F.col("month_key").isin(months) & (F.col("batch_id") < batch_id)
-                ).select("service_type", "month_key", "tripid")
-                new_rows = candidates.join(seen, ["service_type", "month_key", "tripid"], "left_anti")
+                earlier = previous.where(F.col("month_key").isin(months) & (F.col("batch_id") < batch_id))
+                keys = ["service_type", "month_key", "tripid"]
+                if self.best:
+                    # Keep a row only if its key is new or it orders before the stored survivor.
+                    seen = earlier.groupBy(*keys).agg(F.min("_order").alias("_seen"))
+                    new_rows = (
+                        candidates.join(seen, keys, "left")
+                        .where(F.col("_seen").isNull() | (F.col("_order") < F.col("_seen")))
+                        .drop("_seen")
+                    )
+                else:
+                    new_rows = candidates.join(earlier.select(*keys), keys, "left_anti")
             (
                 new_rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
                 .write.mode("overwrite")
@@ -162,12 +190,21 @@ class TripState:
         months = sorted({m for _, m in touched})
         state = self.spark.read.parquet(self.state_path).where(F.col("month_key").isin(months))
         state = state.join(F.broadcast(pairs), ["service_type", "month_key"], "left_semi")
-        facts = core.attach_zones(state, self.zones).withColumns(
-            {"_zone": F.col("pickup_zone"), "_month": month_start(F.col("pickup_datetime"))}
-        )
-        # Groups of the batch's new trips: bounded by zones x touched months x services.
+        keys = ["service_type", "month_key", "tripid"]
+        if self.best:
+            # Every stored row of the batch's keys: their groups before and after a replacement.
+            batch_keys = state.where(F.col("batch_id") == batch_id).select(*keys)
+            changed = state.join(batch_keys, keys, "left_semi")
+            standing = resolve_survivors(state)
+        else:
+            changed = state.where(F.col("batch_id") == batch_id)
+            standing = state
+        with_groups = {"_zone": F.col("pickup_zone"), "_month": month_start(F.col("pickup_datetime"))}
+        facts = core.attach_zones(standing, self.zones).withColumns(with_groups)
+        # Groups the batch changed: bounded by zones x touched months x services.
         affected = cut_lineage(
-            facts.where(F.col("batch_id") == batch_id)
+            core.attach_zones(changed, self.zones)
+            .withColumns(with_groups)
             .select(
                 F.col("_zone").alias("a_zone"),
                 F.col("_month").alias("a_month"),
@@ -233,9 +270,18 @@ class TripState:
         return 0 if latest is None else int(latest) + 1
 
 
+def resolve_survivors(staged: DataFrame) -> DataFrame:
+    """Per (service, tripid), the stored row whose order struct is smallest.
+
+    A ``row_number() = 1`` window, which Spark limits per task before the shuffle.
+    """
+    w = Window.partitionBy("service_type", "tripid").orderBy("_order")
+    return staged.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def staged_rows(state: TripState) -> DataFrame:
-    """The staged trips in the 23-column staging layout."""
-    return state.staged().select(*STAGING_COLUMNS)
+    """The staged trips in the 23-column staging layout, one row per trip key."""
+    return state.current().select(*STAGING_COLUMNS)
 
 
 # Jobs over a folder of landing tables --------------------------------------------------

@@ -50,7 +50,7 @@ DEPENDS_ON["quality_report"] = [
 DEPENDS_ON["staging_rejects"] = []
 for _name in [
     "ingest_month", "backfill_ingest", "resume_backfill_ingest", "load_month", "backfill_load",
-    "reload_month_replace", "preview_batch", "stream_ingest_landing",
+    "reload_month_replace", "preview_batch",
 ]:
     DEPENDS_ON[_name] = ["yellow_lake"]
 
@@ -67,16 +67,24 @@ def _closure(name: str, seen: list[str]) -> list[str]:
     return seen
 
 
-def reference_sql(name: str) -> str:
-    """A self-contained statement for ``name`` over the landing tables."""
-    deps = _closure(name, [])
-    body = model_sql(name)
+def compose(body: str, depends_on: list[str]) -> str:
+    """``body`` made self-contained: the models it reads are inlined as CTEs."""
+    deps: list[str] = []
+    for name in depends_on:
+        _closure(name, deps)
+        if name not in deps:
+            deps.append(name)
     if not deps:
         return body
     ctes = ",\n".join(f"{dep} AS (\n{model_sql(dep)}\n)" for dep in deps)
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n) AS result"
 
 
+def reference_sql(name: str) -> str:
+    """A self-contained statement for ``name`` over the landing tables."""
+    return compose(model_sql(name), DEPENDS_ON.get(name, []))
+
+
 def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
@@ -87,7 +95,7 @@ for _name in [
     "cast_integer", "cast_timestamp", "check_not_null",
 ]:
     DEPENDS_ON[_name] = ["yellow_rows"]
-for _name in ["vendor_name", "payment_type_description", "rate_description", "company_name", "load_zone_seed"]:
+for _name in ["vendor_name", "payment_type_description", "rate_description", "company_name"]:
     DEPENDS_ON[_name] = []
 DEPENDS_ON["surrogate_key"] = ["yellow_rows"]
 DEPENDS_ON["check_unique"] = ["yellow_rows", "surrogate_key"]
@@ -106,3 +114,4 @@ DEPENDS_ON["absolute_amounts"] = ["yellow_rows", "cast_numeric"]
 DEPENDS_ON["drop_exact_duplicates"] = ["yellow_rows"]
 DEPENDS_ON["zone_revenue_by_hour_band"] = ["fact_trips"]
 DEPENDS_ON["fhvhv_trip_time_by_zone"] = ["fact_trips_fhvhv"]
+DEPENDS_ON["upsert_monthly_revenue"] = ["dm_monthly_zone_revenue"]

@@ -86,18 +86,28 @@ def _taxi_columns(service: str) -> tuple[str, str]:
     return spec.pickup_column, spec.dropoff_column
 
 
-def survivor_columns(df: DataFrame, service: str) -> list[str]:
-    """Columns, in priority order, deciding which row stands for a repeated trip key."""
+# Columns deciding which row stands for a repeated trip key, in priority order,
+# with the type each is compared as. "dropoff" is the service's dropoff column.
+SURVIVOR_FIELDS = [
+    ("ratecodeid", "double"), ("pulocationid", "long"), ("dolocationid", "long"),
+    ("dropoff", "timestamp_ntz"), ("store_and_fwd_flag", "string"), ("passenger_count", "double"),
+    ("trip_distance", "double"), ("trip_type", "double"), ("fare_amount", "double"),
+    ("extra", "double"), ("mta_tax", "double"), ("tip_amount", "double"), ("tolls_amount", "double"),
+    ("ehail_fee", "double"), ("improvement_surcharge", "double"), ("total_amount", "double"),
+    ("payment_type", "double"), ("congestion_surcharge", "double"), ("airport_fee", "double"),
+    # Copies of one row in two landing files tie on every value: the earlier file wins.
+    ("source_file", "string"), ("year", "int"), ("month", "int"), ("trip_id", "long"),
+]
+
+
+def _survivor_fields(service: str) -> list[tuple[str, str]]:
     _, dropoff = _taxi_columns(service)
-    names = [
-        "ratecodeid", "pulocationid", "dolocationid", dropoff, "store_and_fwd_flag",
-        "passenger_count", "trip_distance", "trip_type", "fare_amount", "extra", "mta_tax",
-        "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge", "total_amount",
-        "payment_type", "congestion_surcharge", "airport_fee",
-        # Copies of one row in two landing files tie on every value: the earlier file wins.
-        "source_file", "year", "month", "trip_id",
-    ]
-    return [n for n in names if n in df.columns]
+    return [(dropoff if name == "dropoff" else name, dtype) for name, dtype in SURVIVOR_FIELDS]
+
+
+def survivor_columns(df: DataFrame, service: str) -> list[str]:
+    """Columns of ``df``, in priority order, deciding which row stands for a trip key."""
+    return [name for name, _ in _survivor_fields(service) if name in df.columns]
 
 
 def survivor_order(df: DataFrame, service: str) -> list[Column]:
@@ -109,11 +119,14 @@ def survivor_key(df: DataFrame, service: str) -> Column:
     """The survivor order as one struct whose minimum is the surviving row.
 
     Each value is preceded by its is-NULL flag, so NULLs sort last as in
-    ``survivor_order``.
+    ``survivor_order``. The struct has the same fields for both taxi services (a
+    column a service lacks is NULL), so keys from different batches and services
+    compare directly.
     """
     parts = []
-    for i, name in enumerate(survivor_columns(df, service)):
-        parts += [F.col(name).isNull().alias(f"n{i}"), F.col(name).alias(f"v{i}")]
+    for i, (name, dtype) in enumerate(_survivor_fields(service)):
+        value = F.col(name).cast(dtype) if name in df.columns else F.lit(None).cast(dtype)
+        parts += [value.isNull().alias(f"n{i}"), value.alias(f"v{i}")]
     return F.struct(*parts)
 
 
@@ -151,8 +164,8 @@ def rank_trip_keys(rows: DataFrame, service: str, rank_col: str = "_key_rank") -
     return rows.withColumn(rank_col, F.row_number().over(w))
 
 
-def conform_taxi(rows: DataFrame, service: str) -> DataFrame:
-    """Project deduplicated rows to the 23-column staging layout."""
+def conform_taxi(rows: DataFrame, service: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Project deduplicated rows to the 23-column staging layout (plus ``extra`` columns)."""
     pickup, dropoff = _taxi_columns(service)
     is_green = service == "green"
     key_types = [rows.schema["vendorid"].dataType, rows.schema[pickup].dataType]
@@ -183,14 +196,22 @@ def conform_taxi(rows: DataFrame, service: str) -> DataFrame:
         round_to_long(F.col("payment_type")).alias("payment_type"),
         payment_type_description(nan_to_null(F.col("payment_type"))).alias("payment_type_description"),
         money["congestion_surcharge"].alias("congestion_surcharge"),
+        *extra,
     )
 
 
-def stage_taxi_trips(raw: DataFrame, service: str) -> DataFrame:
-    """Staging for yellow or green: filter, keep one row per trip key, conform."""
+def stage_taxi_trips(raw: DataFrame, service: str, keep_order: bool = False) -> DataFrame:
+    """Staging for yellow or green: filter, keep one row per trip key, conform.
+
+    With ``keep_order`` the result also has ``_order``, the survivor's order struct,
+    so that survivors of separate batches can be compared later.
+    """
     rows = prepare_taxi_rows(raw)
     kept = rows.where(staging_filter(rows, service))
     survivors = rank_trip_keys(kept, service).where(F.col("_key_rank") == 1)
+    if keep_order:
+        survivors = survivors.withColumn("_order", survivor_key(survivors, service))
+        return conform_taxi(survivors, service, ("_order",))
     return conform_taxi(survivors, service)
 
 

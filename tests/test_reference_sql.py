@@ -2,7 +2,7 @@
 
 import pytest
 
-from cabflow.plans import audits, core, ingest, reports, staging, steps, warehouse
+from cabflow.plans import audits, core, incremental, ingest, reports, staging, steps, warehouse
 from cabflow.plans.reference_sql import reference_sql
 from tests.compare import diff_rows
 from tests.conftest import duck_for
@@ -33,6 +33,7 @@ JOBS = {
     "duplicate_trip_keys": audits.duplicate_trip_keys_job,
     "staging_rejects": audits.staging_rejects_job,
     "quality_report": warehouse.quality_report_job,
+    "upsert_monthly_revenue": incremental.upsert_monthly_revenue_job,
 }
 for _name in [
     "revenue_by_borough_month", "zone_pair_trip_flows", "hourly_pickup_demand", "payment_mix_monthly",
