@@ -115,3 +115,4 @@ DEPENDS_ON["drop_exact_duplicates"] = ["yellow_rows"]
 DEPENDS_ON["zone_revenue_by_hour_band"] = ["fact_trips"]
 DEPENDS_ON["fhvhv_trip_time_by_zone"] = ["fact_trips_fhvhv"]
 DEPENDS_ON["upsert_monthly_revenue"] = ["dm_monthly_zone_revenue"]
+DEPENDS_ON["build_warehouse"] = ["quality_report"]
