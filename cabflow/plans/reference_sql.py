@@ -116,3 +116,5 @@ DEPENDS_ON["zone_revenue_by_hour_band"] = ["fact_trips"]
 DEPENDS_ON["fhvhv_trip_time_by_zone"] = ["fact_trips_fhvhv"]
 DEPENDS_ON["upsert_monthly_revenue"] = ["dm_monthly_zone_revenue"]
 DEPENDS_ON["build_warehouse"] = ["quality_report"]
+DEPENDS_ON["stg_test_run_sample"] = ["stg_yellow_tripdata"]
+DEPENDS_ON["zone_demand_forecast"] = ["fact_trips", "dim_zones"]
