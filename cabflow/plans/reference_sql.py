@@ -118,3 +118,4 @@ DEPENDS_ON["upsert_monthly_revenue"] = ["dm_monthly_zone_revenue"]
 DEPENDS_ON["build_warehouse"] = ["quality_report"]
 DEPENDS_ON["stg_test_run_sample"] = ["stg_yellow_tripdata"]
 DEPENDS_ON["zone_demand_forecast"] = ["fact_trips", "dim_zones"]
+DEPENDS_ON["approx_fare_quantiles"] = ["fact_trips"]
