@@ -1,6 +1,6 @@
 """Run a cabflow job by name and write its result as Parquet.
 
-    spark-submit --py-files cabflow.zip -m cabflow dm_monthly_zone_revenue \\
+    spark-submit --py-files cabflow.zip cabflow/__main__.py dm_monthly_zone_revenue \\
         --source /data/landing --output /data/marts/dm_monthly_zone_revenue
 
 or locally ``python -m cabflow <job> --source DIR --output DIR``. ``--list`` prints
