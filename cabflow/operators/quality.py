@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabflow.operators.joins import broadcast_if_small
+
 
 class DataCheckError(RuntimeError):
     """An error-severity check failed."""
@@ -115,7 +117,7 @@ def fused_failure_counts(df: DataFrame, checks: Sequence[Check]) -> dict[str, in
         elif c.check_name == "relationships":
             parent, parent_column = c.params
             keys = parent().select(F.col(parent_column).alias(f"_k{i}"), F.lit(True).alias(f"_m{i}")).distinct()
-            frame = frame.join(F.broadcast(keys), col == F.col(f"_k{i}"), "left")
+            frame = frame.join(broadcast_if_small(keys), col == F.col(f"_k{i}"), "left")
             aggs.append(F.count_if(col.isNotNull() & F.col(f"_m{i}").isNull()).alias(f"_f{i}"))
         elif c.check_name == "accepted_values":
             (values,) = c.params

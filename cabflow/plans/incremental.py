@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from cabflow.config import SERVICE_SPECS
 from cabflow.functions import month_start
+from cabflow.operators.joins import broadcast_if_small
 from cabflow.plans import core
 from cabflow.plans.staging import STAGING_COLUMNS, stage_taxi_trips
 from cabflow.sources.landing import read_trips, with_file_month
@@ -189,6 +190,7 @@ class TripState:
         pairs = self.spark.createDataFrame(touched, "service_type string, month_key int")
         months = sorted({m for _, m in touched})
         state = self.spark.read.parquet(self.state_path).where(F.col("month_key").isin(months))
+        # pairs: one row per touched (service, month), a list bounded by the calendar.
         state = state.join(F.broadcast(pairs), ["service_type", "month_key"], "left_semi")
         keys = ["service_type", "month_key", "tripid"]
         if self.best:
@@ -251,7 +253,7 @@ class TripState:
         fresh = {}
         for service, raw in batches.items():
             if merged is not None:
-                raw = raw.join(F.broadcast(merged.select("source_file")), "source_file", "left_anti")
+                raw = raw.join(broadcast_if_small(merged.select("source_file").distinct()), "source_file", "left_anti")
             fresh[service] = raw
         batch_id = self.next_batch_id()
         touched = self.merge(fresh, batch_id)

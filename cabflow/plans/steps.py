@@ -23,6 +23,7 @@ from cabflow.functions import (
     vendor_name,
 )
 from cabflow.operators.dedupe import drop_exact_duplicates
+from cabflow.operators.joins import broadcast_if_small
 from cabflow.operators.quality import (
     check_accepted_values,
     check_not_null,
@@ -151,7 +152,7 @@ def join_pickup_zone_job(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("borough").alias("pickup_borough"),
         F.col("zone").alias("pickup_zone"),
     )
-    return trips.join(F.broadcast(zones), "pickup_locationid", "inner")
+    return trips.join(broadcast_if_small(zones), "pickup_locationid", "inner")
 
 
 def join_dropoff_zone_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,7 +163,7 @@ def join_dropoff_zone_job(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("borough").alias("dropoff_borough"),
         F.col("zone").alias("dropoff_zone"),
     )
-    return trips.join(F.broadcast(zones), "dropoff_locationid", "inner")
+    return trips.join(broadcast_if_small(zones), "dropoff_locationid", "inner")
 
 
 # Aggregations and windows --------------------------------------------------------------
