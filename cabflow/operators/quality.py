@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabflow.operators.joins import broadcast_if_small
+from cabflow.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, fits_broadcast
 
 
 class DataCheckError(RuntimeError):
@@ -110,14 +110,21 @@ def fused_failure_counts(df: DataFrame, checks: Sequence[Check]) -> dict[str, in
     frame = df
     aggs = []
     names = []
+    small_parents: dict[int, bool] = {}
     for i, c in enumerate(checks):
         col = F.col(c.column_name)
         if c.check_name == "not_null":
             aggs.append(F.count_if(col.isNull()).alias(f"_f{i}"))
         elif c.check_name == "relationships":
             parent, parent_column = c.params
-            keys = parent().select(F.col(parent_column).alias(f"_k{i}"), F.lit(True).alias(f"_m{i}")).distinct()
-            frame = frame.join(broadcast_if_small(keys), col == F.col(f"_k{i}"), "left")
+            parent_frame = parent()
+            keys = parent_frame.select(F.col(parent_column).alias(f"_k{i}"), F.lit(True).alias(f"_m{i}")).distinct()
+            # One size check per parent frame, however many columns point at it.
+            if id(parent_frame) not in small_parents:
+                small_parents[id(parent_frame)] = fits_broadcast(parent_frame, DEFAULT_MAX_BROADCAST_ROWS)
+            if small_parents[id(parent_frame)]:
+                keys = F.broadcast(keys)
+            frame = frame.join(keys, col == F.col(f"_k{i}"), "left")
             aggs.append(F.count_if(col.isNotNull() & F.col(f"_m{i}").isNull()).alias(f"_f{i}"))
         elif c.check_name == "accepted_values":
             (values,) = c.params
