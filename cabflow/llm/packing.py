@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabflow.llm.common import read_table, text_or_empty
+from cabflow.llm.common import read_table, stored, text_or_empty
 
 # How the byte-level vocabulary splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -170,11 +170,13 @@ def pack_documents(
         F.col(source_col).cast("string").alias("source"),
         text_or_empty(text_col).alias("text"),
     )
-    size = F.octet_length("text").cast("long") + 1
-    total = rows.agg(F.sum(size)).first()[0] or 0
-    packs = max(1, -(-total // pack_bytes))
-    rows = rows.withColumn("order", F.xxhash64("id")).withColumn("pack", F.pmod("order", F.lit(packs)))
-    owed = owed_to_sources(rows.groupBy("pack", "source").agg(F.sum(size).alias("bytes")), total)
+    rows = rows.withColumn("order", F.xxhash64("id"))
+    sizes = stored(rows.select("order", "source", (F.octet_length("text").cast("long") + 1).alias("bytes")), "text-sizes")
+    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    pack_number = F.pmod("order", F.lit(max(1, -(-total // pack_bytes))))
+    per_pack = sizes.groupBy(pack_number.alias("pack"), "source").agg(F.sum("bytes").alias("bytes"))
+    owed = stored(owed_to_sources(per_pack, total), "packing-debts")
+    rows = rows.withColumn("pack", pack_number)
 
     def pack(texts: pa.Table, owed: pa.Table) -> pa.Table:
         return _pack(texts, owed, vocabulary, window, end_id)
