@@ -35,3 +35,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = Workspace.create(spark, f"text-{purpose}").root
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def without_ids(docs: DataFrame, id_col: str, dropped: DataFrame) -> DataFrame:
+    """``docs`` but for the rows whose identifier is in the one column of ``dropped``.
+
+    Joined by sorting at every size: the list grows with the corpus, and so the plan that
+    runs on a sample is the one that runs on all of it.
+    """
+    ids = dropped.toDF("__dropped_id").distinct().hint("merge")
+    return docs.join(ids, docs[id_col] == ids["__dropped_id"], "left_anti")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabflow.llm.common import read_table, stored, text_or_empty
+from cabflow.llm.common import read_table, stored, text_or_empty, without_ids
 
 # What must agree before two entries are merged: the SHA-256 digest, and as a check on it
 # an independent 64-bit hash and the length in bytes.
@@ -104,8 +104,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     so rows with a NULL identifier stay.
     """
     dropped = find_copies(docs, id_col, text_col, **options).where(~F.col("kept"))
-    copies = dropped.select(F.col(id_col).alias("__copy_id")).distinct()
-    return docs.join(copies, docs[id_col] == copies["__copy_id"], "left_anti")
+    return without_ids(docs, id_col, dropped.select(id_col))
 
 
 def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -148,7 +148,7 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             F.array_repeat(F.lit(None).cast("struct<start:bigint,end:bigint>"), F.col("copies")), "parts"
         ).alias("__pieces"),
     )
-    rows = docs.join(plan, docs[id_col].eqNullSafe(plan["__id"])).withColumn("__piece", F.explode("__pieces"))
+    rows = docs.join(plan.hint("merge"), docs[id_col].eqNullSafe(plan["__id"])).withColumn("__piece", F.explode("__pieces"))
     # Pieces of white space and the word after it: joined again they give the text unchanged.
     chunks = F.split(F.col(text_col), r"(?<=[^ \t-\r])(?=[ \t-\r])")
     part = F.array_join(F.slice(chunks, F.col("__piece.start").cast("int") + 1, (F.col("__piece.end") - F.col("__piece.start")).cast("int")), "")

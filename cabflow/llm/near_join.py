@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm.common import read_table, stored, text_or_empty
+from cabflow.llm.common import read_table, stored, text_or_empty, without_ids
 from cabflow.llm.components import connected_components
 from cabflow.llm.shingles import min_hashes, mix, shingle_sets
 
@@ -194,15 +194,15 @@ def _links(texts: DataFrame, clusters: DataFrame, threshold: float, tolerance: f
     def compare(table: pa.Table) -> pa.Table:
         return _compare(table, threshold, tolerance)
 
-    rows = texts.join(members, "id").select("id", "text", "cluster", "block", "left", "right", task)
+    # Sorted at every size, as the members grow with the corpus.
+    rows = texts.join(members.hint("merge"), "id").select("id", "text", "cluster", "block", "left", "right", task)
     return rows.groupBy("task").applyInArrow(compare, "a long, b long, links long")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents with one of each class of near duplicates left; columns as they were."""
     dropped = find_near_copies(docs, id_col, text_col, **options).where(~F.col("kept"))
-    dropped = dropped.select(F.col(id_col).alias("__near_id")).distinct()
-    return docs.join(dropped, docs[id_col] == dropped["__near_id"], "left_anti")
+    return without_ids(docs, id_col, dropped.select(id_col))
 
 
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
