@@ -61,8 +61,8 @@ def find_copies(
 ) -> DataFrame:
     """For every document, which one of its equal texts stays.
 
-    Returns ``id_col``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` (lower-case
-    hex of the UTF-8 text). Texts are compared unchanged; a NULL text counts as empty. The
+    Returns ``id_col``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` (lower-case
+    hex of the UTF-8 text) and ``n_bytes``. Texts are compared unchanged; a NULL text counts as empty. The
     smallest identifier stays, or the largest with ``keep_largest``; NULL identifiers lose
     to any other. Rows that repeat an identifier together with its text count as copies but
     share one verdict. Other columns are ignored, and an empty table gives an empty result.
@@ -93,6 +93,7 @@ def find_copies(
             F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
             F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
+            F.col("bytes").cast("long").alias("n_bytes"),
         )
     )
 
