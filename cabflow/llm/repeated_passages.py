@@ -33,8 +33,8 @@ DIGIT = 16
 # Window starts handled at a time; positions must fit in PLACE bits.
 SLICE = 1 << 18
 PLACE = np.uint64(20)
-# Windows sorted by one task.
-TASK_ENTRIES = 200_000
+# Entries sorted at a time.
+TASK_ENTRIES = 50_000
 
 
 def _first_digits(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -130,9 +130,16 @@ def repeated_windows(digits, ids, places, texts: list[bytes]) -> list[np.ndarray
 def _sort_entries(table: pa.Table) -> pa.Table:
     found: list[tuple[int, int, int]] = []
     ids, starts = table["id"].to_numpy(), table["start"].to_numpy()
-    texts = table["bytes"].to_pylist()
-    flags = repeated_windows(table["digit"].to_numpy(), ids, table["place"].to_numpy().astype(np.int64), texts)
-    for number, start, flag in zip(ids, starts, flags, strict=True):
+    # Equal entries are sorted once, for the first document that has them; the others repeat it.
+    number_of: dict[tuple, int] = {}
+    entries = zip(*(table[name].to_pylist() for name in ("digit", "place", "bytes")), strict=True)
+    same = np.array([number_of.setdefault(entry, len(number_of)) for entry in entries])
+    first = np.full(len(number_of), np.iinfo(np.int64).max)
+    np.minimum.at(first, same, ids)
+    digits, places, texts = zip(*number_of, strict=True)
+    flags = repeated_windows(np.array(digits), first, np.array(places, np.int64), list(texts))
+    for number, start, entry in zip(ids, starts, same, strict=True):
+        flag = flags[entry] if number == first[entry] else np.ones(len(flags[entry]), bool)
         edges = np.flatnonzero(np.diff(np.concatenate([[0], flag.view(np.int8), [0]])))
         for a, b in zip(edges[::2], edges[1::2], strict=True):
             found.append((int(number), int(start + a), int(start + b) - 1 + WINDOW))
