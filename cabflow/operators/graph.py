@@ -86,5 +86,7 @@ def pagerank(
             if change is not None and change < tolerance:
                 break
             checked = ranks
+    else:
+        raise RuntimeError(f"ranks did not settle in {max_iterations} steps")
     total = ranks.agg(F.sum("rank").alias("_total"))
     return ranks.crossJoin(F.broadcast(total)).select("node", (F.col("rank") / F.col("_total")).alias("rank"))

@@ -23,7 +23,7 @@ from cabflow.functions import nan_to_null, round_to_long, surrogate_key
 from cabflow.operators.joins import fits_broadcast
 from cabflow.plans.core import MAX_BROADCAST_ZONES
 from cabflow.plans.ingest import backfill_ingest_job
-from cabflow.plans.staging import prepare_taxi_rows, staging_filter, survivor_key, survivors_by_aggregate
+from cabflow.plans.staging import prepare_taxi_rows, rank_trip_keys, staging_filter
 from cabflow.sources.landing import read_trips, with_file_month
 from cabflow.sources.storage import Workspace, publish_table
 from cabflow.sources.zones import read_zone_lookup
@@ -196,13 +196,12 @@ def staging_rejects(rows: DataFrame, service: str) -> DataFrame:
         .otherwise(F.lit("fare_not_positive")),
     )
     passing = prepared.where(passes)
-    # Rows of a key other than its survivor; the survivor comes from an aggregate
-    # and the join back is split by adaptive execution if one key is very hot.
+    # All but the first row of a key in survivor order, so that staged and rejected rows
+    # add up to the input even where cleaning makes rows equal.
     duplicates = (
-        passing.withColumn("_order", survivor_key(passing, service))
-        .join(survivors_by_aggregate(passing, service), ["vendorid", pickup], "inner")
-        .where(~F.col("_order").eqNullSafe(F.col("_survivor")))
-        .drop("_order", "_survivor")
+        rank_trip_keys(passing, service)
+        .where(F.col("_key_rank") > 1)
+        .drop("_key_rank")
         .withColumn("reason", F.lit("duplicate_key"))
     )
     return filtered_out.unionByName(duplicates).select(

@@ -130,16 +130,6 @@ def survivor_key(df: DataFrame, service: str) -> Column:
     return F.struct(*parts)
 
 
-def survivors_by_aggregate(rows: DataFrame, service: str) -> DataFrame:
-    """Per trip key, the survivor's order struct, from a two-phase aggregate.
-
-    Unlike a window, the aggregate combines a key's rows on the map side, so a key
-    holding a large share of all rows never lands whole in one task.
-    """
-    pickup, _ = _taxi_columns(service)
-    return rows.groupBy("vendorid", pickup).agg(F.min(survivor_key(rows, service)).alias("_survivor"))
-
-
 def staging_filter(df: DataFrame, service: str) -> Column:
     """Vendor present, pickup in range (both bounds inclusive) and fare above 0."""
     pickup, _ = _taxi_columns(service)

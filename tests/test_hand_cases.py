@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from cabflow.functions import exact_mean, round_to_long, surrogate_key
 from cabflow.operators.quality import check_accepted_values, check_unique
-from cabflow.plans import core, staging
+from cabflow.plans import audits, core, staging
 from cabflow.plans.ingest import landed_rows
 from cabflow.sources.landing import parse_times, reconcile_frames
 
@@ -252,3 +252,12 @@ def test_zone_seed_csv_keeps_na_text(spark, tmp_path):
     )
     rows = read_zone_seed_csv(spark, str(seed)).collect()
     assert [tuple(r) for r in rows] == [(1, "EWR", "Newark Airport", "EWR"), (264, "Unknown", "NV", "N/A"), (265, "Unknown", "NA", "N/A")]
+
+
+def test_staged_and_rejected_rows_add_up_when_cleaning_makes_rows_equal(spark, sf0001):
+    # Made up: one trip filed twice, its passenger count once missing and once 0.
+    trips = spark.read.parquet(f"{sf0001}/yellow_trips.parquet").where("VendorID = 1 and fare_amount > 0").limit(1)
+    trips = trips.select(*[F.col(c).alias(c.lower()) for c in trips.columns])
+    twice = trips.withColumn("passenger_count", F.lit(None).cast("double")).union(trips.withColumn("passenger_count", F.lit(0.0)))
+    assert staging.stage_taxi_trips(twice, "yellow").count() == 1
+    assert [r["reason"] for r in audits.staging_rejects(twice, "yellow").collect()] == ["duplicate_key"]
