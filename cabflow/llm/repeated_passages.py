@@ -8,10 +8,15 @@ most significant first, and follows only what can still turn out equal:
    windows have equal first digits, and neighbouring windows mostly share theirs, so a
    document yields one entry for about 18 bytes. Digits that one document alone holds
    end the sort for their windows.
-2. The windows of the other digits are dealt by it and sorted by their place around the digit
-   and then by eight bytes at a time. After each pass, groups within one document leave.
+2. The windows of the other digits are dealt by it. Entries whose next 17 bytes on either side
+   are theirs alone leave; the windows of the rest are sorted by their place around the
+   digit and then by eight bytes at a time. After each pass, groups within one document leave.
 3. What is left after ``WINDOW`` bytes are exactly the repeated windows, each group with its
    smallest document; the others drop the bytes that such windows cover.
+
+Copies of whole earlier texts are settled before. The other texts are dealt to blocks of about
+``BLOCK_BYTES``, and each block settles its own repeats before anything travels: a passage
+that a third of the corpus holds leaves a block once.
 """
 
 from __future__ import annotations
@@ -20,7 +25,9 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,22 +37,41 @@ from cabflow.llm.shingles import mix
 
 WINDOW = 50
 DIGIT = 16
+# A window has at least this many bytes on one side of its first digit.
+SIDE = (WINDOW - DIGIT) // 2
+BLOCK_BYTES = 1 << 19
 # Window starts handled at a time; positions must fit in PLACE bits.
-SLICE = 1 << 18
+SLICE = 1 << 15
 PLACE = np.uint64(20)
-# Entries sorted at a time.
-TASK_ENTRIES = 50_000
+FACTOR = 0x9E3779B97F4A7C15
+BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(FACTOR))
+LAST_ID = np.iinfo(np.int64).max
+
+
+def _binary(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary column end to end, and where each value starts (and the last ends)."""
+    array = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    array = pa.concat_arrays([array.cast(pa.large_binary())])
+    offsets = np.frombuffer(array.buffers()[1], np.int64)[array.offset : array.offset + len(array) + 1]
+    data = array.buffers()[2]
+    return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets
+
+
+def _block(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Table]:
+    """A block's bytes, text offsets and identifiers, in an order that every reading gives."""
+    texts = texts.sort_by([("id", "ascending"), ("text", "ascending")])
+    ids = texts["id"].fill_null(LAST_ID).to_numpy()
+    return *_binary(texts["text"]), ids, texts
 
 
-def _first_digits(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of windows with one first digit: its hash and place, first and last window start."""
-    for offset in range(0, len(text) - WINDOW + 1, SLICE):
-        codes = np.frombuffer(text[offset : offset + SLICE + WINDOW - 1], np.uint8).astype(np.uint64)
-        hashes = mix((codes + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
+def first_digits(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of windows with one first digit: its hash and place, first and last window, text."""
+    edges = np.concatenate([offsets[:-1], offsets[1:] - WINDOW + 1])
+    for base in range(0, len(data) - WINDOW + 1, SLICE):
+        hashes = BYTE_HASHES[data[base : base + SLICE + WINDOW - 1]]
         width = 1
         while width < DIGIT:
-            factor = np.uint64(pow(0x9E3779B97F4A7C15, width, 1 << 64))
-            hashes = hashes[:-width] * factor + hashes[width:]
+            hashes = hashes[:-width] * np.uint64(pow(FACTOR, width, 1 << 64)) + hashes[width:]
             width *= 2
         hashes = mix(hashes)
         # The place in the low bits picks the leftmost of equal hashes.
@@ -54,62 +80,135 @@ def _first_digits(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
         while 2 * width <= span:
             least = np.minimum(least[:-width], least[width:])
             width *= 2
-        if span > width:
-            least = np.minimum(least[: width - span], least[span - width :])
-        places = (least & np.uint64((1 << int(PLACE)) - 1)).astype(np.int64)
-        starts = np.flatnonzero(np.diff(places, prepend=-1))
-        lasts = np.append(starts[1:], len(places)) - 1
-        found = places[starts]
-        yield hashes[found].view(np.int64), found + offset, starts + offset, lasts + offset
-
-
-def _digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, keys = [], []
-        for number, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
-            found = [run[0] for run in _first_digits(text.as_buffer().to_pybytes())]
-            if found:
-                own = np.unique(np.concatenate(found))
-                keys.append(own)
-                ids.append(np.full(len(own), number))
-        if ids:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(ids))], ["digit", "id"])
-
-
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs of windows whose first digit other documents share, with their bytes."""
-    for batch in batches:
-        columns: list[list] = [[], [], [], [], []]
-        for number, text, shared in zip(batch["id"].to_pylist(), batch["text"], batch["digits"], strict=True):
-            text = text.as_buffer().to_pybytes()
-            shared = np.sort(shared.values.to_numpy(zero_copy_only=False))
-            for digits, places, starts, lasts in _first_digits(text):
-                at = np.minimum(np.searchsorted(shared, digits), len(shared) - 1)
-                for k in np.flatnonzero(shared[at] == digits):
-                    start, last = int(starts[k]), int(lasts[k])
-                    row = (int(digits[k]), number, start, int(places[k]) - start, text[start : last + WINDOW])
-                    for column, value in zip(columns, row, strict=True):
-                        column.append(value)
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-        arrays = [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)]
-        yield pa.RecordBatch.from_arrays(arrays, ["digit", "id", "start", "place", "bytes"])
-
-
-def repeated_windows(digits, ids, places, texts: list[bytes]) -> list[np.ndarray]:
-    """Per entry, which of its windows also start in a document with a smaller identifier."""
-    lengths = np.array([len(text) for text in texts])
-    counts = lengths - WINDOW + 1
-    codes = np.frombuffer(b"".join(texts) + bytes(8), np.uint8)
-    entry = np.repeat(np.arange(len(texts)), counts)
+        least = np.minimum(least[: width - span], least[span - width :])
+        new = np.concatenate([[True], least[1:] != least[:-1]])
+        new[edges[(edges >= base) & (edges < base + len(new))] - base] = True
+        starts = np.flatnonzero(new)
+        lasts = np.append(starts[1:], len(new)) - 1 + base
+        places = (least[starts] & np.uint64((1 << int(PLACE)) - 1)).astype(np.int64)
+        starts = starts + base
+        text = np.searchsorted(offsets, starts, "right") - 1
+        whole = starts + WINDOW <= offsets[text + 1]
+        yield tuple(a[whole] for a in (hashes[places].view(np.int64), places + base, starts, lasts, text))
+
+
+def _all_digits(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    runs = list(first_digits(data, offsets)) or [(np.zeros(0, np.int64),) * 5]
+    return [np.concatenate(column) for column in zip(*runs, strict=True)]
+
+
+def _copied(texts: pa.Table, ids: np.ndarray, copies: pa.Table) -> np.ndarray:
+    """Which texts of a block are listed as copies, by identifier and digest."""
+    listed = set(zip(copies["id"].to_pylist(), copies["digest"].to_pylist(), strict=True))
+    found = np.isin(ids, copies["id"].to_numpy())
+    for k in np.flatnonzero(found):
+        found[k] = (ids[k], hashlib.sha256(texts["text"][k].as_buffer()).digest()) in listed
+    return found
+
+
+def _digits(key: tuple[pa.Scalar], texts: pa.Table, copies: pa.Table) -> pa.Table:
+    """Each first digit of a block once, and whether several of its documents hold it."""
+    data, offsets, ids, texts = _block(texts)
+    digits, _, _, _, text = _all_digits(data, offsets)
+    own = ~_copied(texts, ids, copies)[text]
+    digits, text = digits[own], text[own]
+    order = np.argsort(digits, kind="stable")
+    digits, owners = digits[order], ids[text[order]]
+    heads = np.flatnonzero(np.concatenate([[True], digits[1:] != digits[:-1]])[: len(digits)])
+    # Runs come in the order of identifiers, and the sort is stable.
+    several = owners[heads] != owners[np.append(heads[1:], len(digits))[: len(heads)] - 1]
+    block = np.full(len(heads), key[0].as_py())
+    return pa.table({"digit": digits[heads], "block": block, "several": several})
+
+
+def _smallest_owner(codes: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
+    first = np.full(count, LAST_ID)
+    np.minimum.at(first, codes, ids)
+    return first
+
+
+def _entries(tasks: int):
+    """The runs of windows whose first digit other documents share, with their bytes.
+
+    A run that a smaller document of the block has too is repeated as a whole, and so is a
+    copied text: such runs are joined and go on without bytes, dealt by block.
+    """
+
+    def entries(key: tuple[pa.Scalar], texts: pa.Table, shared: pa.Table) -> pa.Table:
+        data, offsets, ids, texts = _block(texts)
+        digits, places, starts, lasts, text = _all_digits(data, offsets)
+        is_copy = shared["digit"].is_null()
+        copied = _copied(texts, ids, shared.filter(is_copy))
+        found = np.isin(digits, shared["digit"].drop_null().to_numpy()) & ~copied[text]
+        digits, places, starts, lasts, text = (a[found] for a in (digits, places, starts, lasts, text))
+        ends, whole = lasts + WINDOW, data.tobytes()
+        runs = pa.array([whole[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], pa.binary())
+        coded = runs.dictionary_encode()
+        codes, owners = coded.indices.to_numpy(), ids[text]
+        open_ = owners == _smallest_owner(codes, owners, len(coded.dictionary))[codes]
+        a, b, t = starts[~open_], ends[~open_], text[~open_]
+        heads = np.flatnonzero(np.concatenate([[True], (t[1:] != t[:-1]) | (a[1:] > b[:-1])])[: len(t)])
+        a, b, t = a[heads], b[np.append(heads[1:], len(b))[: len(heads)] - 1], t[heads]
+        copied = np.flatnonzero(copied)
+        a, b, t = (np.concatenate(pair) for pair in ((a, offsets[copied]), (b, offsets[copied + 1]), (t, copied)))
+        block, settled = key[0].as_py(), len(t)
+        row = np.concatenate([text[open_], t])
+        return pa.table(
+            {
+                "task": np.concatenate([digits[open_] % tasks, np.full(settled, block % tasks)]),
+                "row": row.astype(np.int32),
+                "id": ids[row],
+                "start": np.concatenate([starts[open_], a]) - offsets[row],
+                "end": np.concatenate([np.zeros(open_.sum(), np.int64), b - offsets[t]]),
+                "place": np.concatenate([(places - starts)[open_], np.zeros(settled, np.int64)]).astype(np.int32),
+                "bytes": pa.concat_arrays([runs.filter(pa.array(open_)), pa.nulls(settled, pa.binary())]),
+            }
+        )
+
+    return entries
+
+
+def _hash_at(data: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes at each position."""
+    total = np.zeros(len(at), np.uint64)
+    for k in range(width):
+        total = total * np.uint64(FACTOR) + BYTE_HASHES[data[at + k]]
+    return mix(total)
+
+
+def _met_again(keys: np.ndarray) -> np.ndarray:
+    _, codes, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    return counts[codes] > 1
+
+
+def repeated_windows(data: np.ndarray, offsets: np.ndarray, places: np.ndarray, ids: np.ndarray) -> pd.DataFrame:
+    """Runs of windows (``code``, ``first``, ``last``) that a smaller document has too.
+
+    The entries lie end to end in ``data`` and differ from each other; ``places`` are those of
+    their first digits, and ``ids`` their smallest documents.
+    """
+    digit, lengths = offsets[:-1] + places, np.diff(offsets)
+    near = np.zeros(len(places), bool)
+    # Equal windows agree in the digit and the SIDE bytes before it, or in those after it.
+    for side, begin in ((places >= SIDE, digit - SIDE), (places + DIGIT + SIDE <= lengths, digit)):
+        chosen = np.flatnonzero(side)
+        near[chosen[_met_again(_hash_at(data, begin[chosen], DIGIT + SIDE))]] = True
+    near = np.flatnonzero(near)
+    counts = lengths[near] - WINDOW + 1
+    entry = np.repeat(near, counts)
     within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = (np.cumsum(lengths) - lengths)[entry] + within
+    at = offsets[entry] + within
     alive = np.arange(len(entry))
-    group = np.unique(digits, return_inverse=True)[1][entry] * np.int64(WINDOW) + places[entry] - within
+    digits = np.zeros(len(places), np.int64)
+    digits[near] = np.unique(_hash_at(data, digit[near], DIGIT), return_inverse=True)[1]
+    group = digits[entry] * WINDOW + places[entry] - within
     later = np.zeros(len(entry), bool)
     for depth in range(0, WINDOW, 8):
+        if not len(alive):
+            break
         value = np.zeros(len(alive), np.uint64)
         for k in range(depth, min(depth + 8, WINDOW)):
-            value = value << np.uint64(8) | codes[at[alive] + k]
+            value = value << np.uint64(8) | data[at[alive] + k]
         order = np.lexsort((value, group))
         alive, group, value = alive[order], group[order], value[order]
         new = np.concatenate([[True], (group[1:] != group[:-1]) | (value[1:] != value[:-1])])
@@ -120,86 +219,97 @@ def repeated_windows(digits, ids, places, texts: list[bytes]) -> list[np.ndarray
         shared = (first != np.maximum.reduceat(owners, heads))[group]
         later = owners > first[group]
         alive, group, later = alive[shared], group[shared], later[shared]
-        if not len(alive):
-            break
-    repeated = np.zeros(len(entry), bool)
-    repeated[alive[later]] = True
-    return np.split(repeated, np.cumsum(counts)[:-1])
+    repeated = np.sort(alive[later[: len(alive)]])
+    code, window = entry[repeated], within[repeated]
+    new = np.concatenate([[True], (code[1:] != code[:-1]) | (window[1:] != window[:-1] + 1)])[: len(code)]
+    heads = np.flatnonzero(new)
+    tails = np.append(heads[1:], len(code))[: len(heads)] - 1
+    return pd.DataFrame({"code": code[heads], "first": window[heads], "last": window[tails]})
 
 
 def _sort_entries(table: pa.Table) -> pa.Table:
-    found: list[tuple[int, int, int]] = []
-    ids, starts = table["id"].to_numpy(), table["start"].to_numpy()
-    # Equal entries are sorted once, for the first document that has them; the others repeat it.
-    number_of: dict[tuple, int] = {}
-    entries = zip(*(table[name].to_pylist() for name in ("digit", "place", "bytes")), strict=True)
-    same = np.array([number_of.setdefault(entry, len(number_of)) for entry in entries])
-    first = np.full(len(number_of), np.iinfo(np.int64).max)
-    np.minimum.at(first, same, ids)
-    digits, places, texts = zip(*number_of, strict=True)
-    flags = repeated_windows(np.array(digits), first, np.array(places, np.int64), list(texts))
-    for number, start, entry in zip(ids, starts, same, strict=True):
-        flag = flags[entry] if number == first[entry] else np.ones(len(flags[entry]), bool)
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], flag.view(np.int8), [0]])))
-        for a, b in zip(edges[::2], edges[1::2], strict=True):
-            found.append((int(number), int(start + a), int(start + b) - 1 + WINDOW))
-    columns = list(zip(*found, strict=True)) or [[], [], []]
-    return pa.table([pa.array(column, pa.int64()) for column in columns], ["id", "start", "end"])
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for number, text, spans in zip(batch["id"].to_pylist(), batch["text"], batch["spans"].to_pylist(), strict=True):
-            text = text.as_buffer().to_pybytes()
-            kept, done, removed, runs = hashlib.sha256(), 0, 0, 0
-            for span in sorted((span["start"], span["end"]) for span in spans):
-                if span[0] > done or not runs:
-                    kept.update(text[done : span[0]])
-                    runs += 1
-                    done = span[0]
-                removed += max(0, span[1] - done)
-                done = max(done, span[1])
-            kept.update(text[done:])
-            rows.append((number, removed, runs, kept.hexdigest()))
-        columns = list(zip(*rows, strict=True)) or [[], [], [], []]
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
-        names = ["id", "n_removed", "n_spans", "kept_sha256"]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+    """Where the documents of the entries repeat smaller ones."""
+    spans = table.select(["id", "row", "start", "end"])
+    has_bytes = table["bytes"].is_valid()
+    settled, entries = spans.filter(pc.invert(has_bytes)), table.filter(has_bytes)
+    coded = entries["bytes"].combine_chunks().dictionary_encode()
+    coded = coded.combine_chunks() if isinstance(coded, pa.ChunkedArray) else coded
+    codes, ids = coded.indices.to_numpy(), entries["id"].to_numpy()
+    first = _smallest_owner(codes, ids, len(coded.dictionary))
+    places = np.zeros(len(first), np.int64)
+    places[codes] = entries["place"].to_numpy()
+    runs = repeated_windows(*_binary(coded.dictionary), places, first)
+    # All of an entry is repeated but in its smallest document.
+    whole = pa.array(ids != first[codes])
+    ends = pc.add(entries["start"], pc.binary_length(entries["bytes"]).cast(pa.int64()))
+    entries = entries.select(spans.column_names).set_column(3, "end", ends)
+    covered, rest = entries.filter(whole), entries.filter(pc.invert(whole)).to_pandas()
+    rest = rest.assign(code=codes[ids == first[codes]]).merge(runs, on="code")
+    rest = rest.assign(end=rest["start"] + rest["last"] + WINDOW, start=rest["start"] + rest["first"])
+    part = pa.Table.from_pandas(rest[spans.column_names], spans.schema, preserve_index=False)
+    return pa.concat_tables([settled, covered, part])
+
+
+def _cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
+    """Per document of a block, what is left without the spans."""
+    data, offsets, _, texts = _block(texts)
+    row = spans["row"].to_numpy()
+    starts, ends = (spans[name].to_numpy() + offsets[row] for name in ("start", "end"))
+    order = np.lexsort((starts, row))
+    row, starts, ends = row[order], starts[order], np.maximum.accumulate(ends[order])
+    new = np.concatenate([[True], (row[1:] != row[:-1]) | (starts[1:] > ends[:-1])])[: len(row)]
+    heads = np.flatnonzero(new)
+    row, starts, ends = row[heads], starts[heads], ends[np.append(heads[1:], len(ends))[: len(heads)] - 1]
+    bounds = np.searchsorted(row, np.arange(len(texts) + 1))
+    removed = np.concatenate([[0], np.cumsum(ends - starts)])
+    whole, digests = memoryview(data), []
+    for k in range(len(texts)):
+        kept, done = hashlib.sha256(), offsets[k]
+        for run in range(bounds[k], bounds[k + 1]):
+            kept.update(whole[done : starts[run]])
+            done = ends[run]
+        kept.update(whole[done : offsets[k + 1]])
+        digests.append(kept.hexdigest())
+    return pa.table(
+        {
+            "id": texts["id"],
+            "n_bytes": np.diff(offsets),
+            "n_removed": removed[bounds[1:]] - removed[bounds[:-1]],
+            "n_spans": np.diff(bounds).astype(np.int64),
+            "kept_sha256": pa.array(digests, pa.string()),
+        }
+    )
 
 
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """What every document loses when passages that an earlier one holds are removed.
 
     Returns ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal runs of removed bytes) and
-    ``kept_sha256`` (of the bytes left). Texts are UTF-8 bytes, NULL is empty, and earlier means
-    a smaller identifier; identifiers are distinct whole numbers. Strings are judged on the
-    input, not on what is left of it. An empty table gives an empty result.
+    ``kept_sha256`` (of the bytes left), one row per row of ``docs``. Texts are UTF-8 bytes, NULL
+    is empty, and earlier means a smaller identifier; identifiers are whole numbers, and NULL
+    comes after all others. Rows with one identifier do not take from each other. Strings are
+    judged on the input, not on what is left of it. An empty table gives an empty result.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).cast("binary").alias("text"))
     known = stored(find_copies(docs, id_col, text_col).withColumnRenamed(id_col, "id"), "text-digests")
-    digits = texts.where(F.length("text") >= WINDOW).mapInArrow(_digits, "digit long, id long")
-    holders = Window.partitionBy("digit")
-    shared = digits.withColumn("alone", F.min("id").over(holders) == F.max("id").over(holders)).where("not alone")
-    # A copy of an earlier text goes as a whole and needs no sorting.
-    originals = known.where("kept").select("id")
-    shared = shared.groupBy("id").agg(F.collect_list("digit").alias("digits")).join(originals.hint("merge"), "id", "left_semi")
-    suspects = stored(texts.join(shared.hint("merge"), "id"), "shared-digits")
-    schema = "digit long, id long, start long, place int, bytes binary"
-    tasks = max(1, (suspects.agg(F.sum(F.size("digits"))).first()[0] or 0) // TASK_ENTRIES)
-    entries = suspects.mapInArrow(_entries, schema).groupBy(F.pmod("digit", F.lit(tasks)).alias("task"))
-    spans = entries.applyInArrow(_sort_entries, "id long, start long, end long")
-    spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    cut = suspects.drop("digits").join(spans.hint("merge"), "id")
-    cut = cut.mapInArrow(_cut, "id long, n_removed long, n_spans long, kept_sha256 string")
-    copied = ~F.col("kept") & (F.col("n_bytes") >= WINDOW)
-    return known.join(cut.hint("merge"), "id", "left").select(
-        F.col("id").alias(id_col),
-        "n_bytes",
-        F.when(copied, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-        F.when(copied, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
-        F.when(copied, F.lit(hashlib.sha256().hexdigest())).otherwise(F.coalesce("kept_sha256", "text_sha256")).alias("kept_sha256"),
+    blocks = (known.agg(F.sum("n_bytes")).first()[0] or 0) // BLOCK_BYTES + 1
+    order = F.coalesce(F.col("id").cast("long"), F.lit(LAST_ID))
+    block = F.pmod(F.xxhash64(order), F.lit(blocks)).alias("block")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).cast("binary").alias("text"))
+    by_block = texts.select("id", "text", block).groupBy("block")
+    copies = known.where(~F.col("kept") & (F.col("n_bytes") >= WINDOW))
+    copies = copies.select(order.alias("id"), F.unhex("text_sha256").alias("digest"), block)
+    digits = by_block.cogroup(copies.groupBy("block")).applyInArrow(_digits, "digit long, block long, several boolean")
+    holders = F.count("*").over(Window.partitionBy("digit"))
+    shared = digits.withColumn("holders", holders).where("several or holders > 1").select("digit", "block")
+    settled = shared.unionByName(copies, allowMissingColumns=True).groupBy("block")
+    schema = "task long, row int, id long, start long, end long, place int, bytes binary"
+    entries = by_block.cogroup(settled).applyInArrow(_entries(blocks), schema)
+    spans = entries.groupBy("task").applyInArrow(_sort_entries, "id long, row int, start long, end long")
+    spans = spans.withColumn("block", block)
+    cut = by_block.cogroup(spans.groupBy("block")).applyInArrow(
+        _cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
+    return cut.withColumnRenamed("id", id_col)
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

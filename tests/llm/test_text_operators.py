@@ -117,6 +117,18 @@ def test_repeated_passages_match_a_scan_of_all_windows(docs, empty):
     assert repeated_passages.find_repeats(empty).count() == 0
 
 
+def test_repeated_passages_with_missing_and_repeated_identifiers(spark):
+    passage, other = prose(11, 40), prose(12, 60)
+    rows = [(None, f"last_{passage}"), (7, passage), (7, f"{other} {passage}"), (9, other), (9, other), (3, None)]
+    found = repeated_passages.find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    removed = sorted((row["doc_id"] or 0, row["n_bytes"], row["n_removed"]) for row in found)
+    sizes = [len(text or "") for _, text in rows]
+    expected = [
+        (0, sizes[0], len(passage)), (3, 0, 0), (7, sizes[1], 0), (7, sizes[2], 0), (9, sizes[3], sizes[3]), (9, sizes[4], sizes[4]),
+    ]
+    assert removed == sorted(expected)
+
+
 def test_mix_reaches_its_targets(docs, empty):
     plan = mixing.plan_mix(docs, block_words=4).collect()
     taken, target = Counter(), {}
