@@ -39,10 +39,13 @@ WINDOW = 50
 DIGIT = 16
 # A window has at least this many bytes on one side of its first digit.
 SIDE = (WINDOW - DIGIT) // 2
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 20
 # Window starts handled at a time; positions must fit in PLACE bits.
 SLICE = 1 << 15
 PLACE = np.uint64(20)
+# Digits travel as short hashes: two that clash cost a needless entry, never a missed one.
+DIGIT_BITS = (1 << 48) - 1
+RETURN_BITS = (1 << 32) - 1
 FACTOR = 0x9E3779B97F4A7C15
 BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(FACTOR))
 LAST_ID = np.iinfo(np.int64).max
@@ -89,7 +92,7 @@ def first_digits(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.nda
         starts = starts + base
         text = np.searchsorted(offsets, starts, "right") - 1
         whole = starts + WINDOW <= offsets[text + 1]
-        yield tuple(a[whole] for a in (hashes[places].view(np.int64), places + base, starts, lasts, text))
+        yield tuple(a[whole] for a in (hashes[places].view(np.int64) & DIGIT_BITS, places + base, starts, lasts, text))
 
 
 def _all_digits(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -132,15 +135,16 @@ def _entries(tasks: int):
 
     A run that a smaller document of the block has too is repeated as a whole, and so is a
     copied text: such runs are joined and go on without bytes, dealt by block.
+    Positions are those in the block.
     """
 
     def entries(key: tuple[pa.Scalar], texts: pa.Table, shared: pa.Table) -> pa.Table:
         data, offsets, ids, texts = _block(texts)
-        digits, places, starts, lasts, text = _all_digits(data, offsets)
+        digits, _, starts, lasts, text = _all_digits(data, offsets)
         is_copy = shared["digit"].is_null()
         copied = _copied(texts, ids, shared.filter(is_copy))
-        found = np.isin(digits, shared["digit"].drop_null().to_numpy()) & ~copied[text]
-        digits, places, starts, lasts, text = (a[found] for a in (digits, places, starts, lasts, text))
+        found = np.isin(digits & RETURN_BITS, shared["digit"].drop_null().to_numpy()) & ~copied[text]
+        digits, starts, lasts, text = (a[found] for a in (digits, starts, lasts, text))
         ends, whole = lasts + WINDOW, data.tobytes()
         runs = pa.array([whole[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], pa.binary())
         coded = runs.dictionary_encode()
@@ -152,15 +156,12 @@ def _entries(tasks: int):
         copied = np.flatnonzero(copied)
         a, b, t = (np.concatenate(pair) for pair in ((a, offsets[copied]), (b, offsets[copied + 1]), (t, copied)))
         block, settled = key[0].as_py(), len(t)
-        row = np.concatenate([text[open_], t])
         return pa.table(
             {
                 "task": np.concatenate([digits[open_] % tasks, np.full(settled, block % tasks)]),
-                "row": row.astype(np.int32),
-                "id": ids[row],
-                "start": np.concatenate([starts[open_], a]) - offsets[row],
-                "end": np.concatenate([np.zeros(open_.sum(), np.int64), b - offsets[t]]),
-                "place": np.concatenate([(places - starts)[open_], np.zeros(settled, np.int64)]).astype(np.int32),
+                "id": ids[np.concatenate([text[open_], t])],
+                "start": np.concatenate([starts[open_], a]),
+                "end": np.concatenate([np.zeros(open_.sum(), np.int64), b]),
                 "bytes": pa.concat_arrays([runs.filter(pa.array(open_)), pa.nulls(settled, pa.binary())]),
             }
         )
@@ -181,13 +182,16 @@ def _met_again(keys: np.ndarray) -> np.ndarray:
     return counts[codes] > 1
 
 
-def repeated_windows(data: np.ndarray, offsets: np.ndarray, places: np.ndarray, ids: np.ndarray) -> pd.DataFrame:
+def repeated_windows(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> pd.DataFrame:
     """Runs of windows (``code``, ``first``, ``last``) that a smaller document has too.
 
-    The entries lie end to end in ``data`` and differ from each other; ``places`` are those of
-    their first digits, and ``ids`` their smallest documents.
+    The entries lie end to end in ``data`` and differ from each other; all windows of one have
+    the same first digit. ``ids`` are the smallest documents of the entries.
     """
-    digit, lengths = offsets[:-1] + places, np.diff(offsets)
+    digit, lengths = np.zeros(len(ids), np.int64), np.diff(offsets)
+    _, found, _, _, owner = _all_digits(data, offsets)
+    digit[owner] = found
+    places = digit - offsets[:-1]
     near = np.zeros(len(places), bool)
     # Equal windows agree in the digit and the SIDE bytes before it, or in those after it.
     for side, begin in ((places >= SIDE, digit - SIDE), (places + DIGIT + SIDE <= lengths, digit)):
@@ -229,20 +233,18 @@ def repeated_windows(data: np.ndarray, offsets: np.ndarray, places: np.ndarray,
 
 def _sort_entries(table: pa.Table) -> pa.Table:
     """Where the documents of the entries repeat smaller ones."""
-    spans = table.select(["id", "row", "start", "end"])
+    spans = table.select(["id", "start", "end"])
     has_bytes = table["bytes"].is_valid()
     settled, entries = spans.filter(pc.invert(has_bytes)), table.filter(has_bytes)
     coded = entries["bytes"].combine_chunks().dictionary_encode()
     coded = coded.combine_chunks() if isinstance(coded, pa.ChunkedArray) else coded
     codes, ids = coded.indices.to_numpy(), entries["id"].to_numpy()
     first = _smallest_owner(codes, ids, len(coded.dictionary))
-    places = np.zeros(len(first), np.int64)
-    places[codes] = entries["place"].to_numpy()
-    runs = repeated_windows(*_binary(coded.dictionary), places, first)
+    runs = repeated_windows(*_binary(coded.dictionary), first)
     # All of an entry is repeated but in its smallest document.
     whole = pa.array(ids != first[codes])
     ends = pc.add(entries["start"], pc.binary_length(entries["bytes"]).cast(pa.int64()))
-    entries = entries.select(spans.column_names).set_column(3, "end", ends)
+    entries = entries.select(spans.column_names).set_column(2, "end", ends)
     covered, rest = entries.filter(whole), entries.filter(pc.invert(whole)).to_pandas()
     rest = rest.assign(code=codes[ids == first[codes]]).merge(runs, on="code")
     rest = rest.assign(end=rest["start"] + rest["last"] + WINDOW, start=rest["start"] + rest["first"])
@@ -253,10 +255,10 @@ def _sort_entries(table: pa.Table) -> pa.Table:
 def _cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
     """Per document of a block, what is left without the spans."""
     data, offsets, _, texts = _block(texts)
-    row = spans["row"].to_numpy()
-    starts, ends = (spans[name].to_numpy() + offsets[row] for name in ("start", "end"))
-    order = np.lexsort((starts, row))
-    row, starts, ends = row[order], starts[order], np.maximum.accumulate(ends[order])
+    starts, ends = spans["start"].to_numpy(), spans["end"].to_numpy()
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    row = np.searchsorted(offsets, starts, "right") - 1
     new = np.concatenate([[True], (row[1:] != row[:-1]) | (starts[1:] > ends[:-1])])[: len(row)]
     heads = np.flatnonzero(new)
     row, starts, ends = row[heads], starts[heads], ends[np.append(heads[1:], len(ends))[: len(heads)] - 1]
@@ -300,11 +302,12 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     copies = copies.select(order.alias("id"), F.unhex("text_sha256").alias("digest"), block)
     digits = by_block.cogroup(copies.groupBy("block")).applyInArrow(_digits, "digit long, block long, several boolean")
     holders = F.count("*").over(Window.partitionBy("digit"))
-    shared = digits.withColumn("holders", holders).where("several or holders > 1").select("digit", "block")
+    shared = digits.withColumn("holders", holders).where("several or holders > 1")
+    shared = shared.select(F.col("digit").bitwiseAND(RETURN_BITS).alias("digit"), "block")
     settled = shared.unionByName(copies, allowMissingColumns=True).groupBy("block")
-    schema = "task long, row int, id long, start long, end long, place int, bytes binary"
+    schema = "task long, id long, start long, end long, bytes binary"
     entries = by_block.cogroup(settled).applyInArrow(_entries(blocks), schema)
-    spans = entries.groupBy("task").applyInArrow(_sort_entries, "id long, row int, start long, end long")
+    spans = entries.groupBy("task").applyInArrow(_sort_entries, "id long, start long, end long")
     spans = spans.withColumn("block", block)
     cut = by_block.cogroup(spans.groupBy("block")).applyInArrow(
         _cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
