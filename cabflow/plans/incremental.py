@@ -117,6 +117,10 @@ class TripState:
             raise ValueError("no mart has been built yet")
         return self.spark.read.parquet(self.mart_path(versions[-1])).select(*MART_COLUMNS)
 
+    @property
+    def batches_path(self) -> str:
+        return f"{self.root}/_batches"
+
     def merged_files(self) -> DataFrame | None:
         if not path_exists(self.spark, self.files_path):
             return None
@@ -248,7 +252,12 @@ class TripState:
             self.spark.catalog.createTable(self.table, path=path, source="parquet")
 
     def merge_files(self, batches: dict[str, DataFrame]) -> list[tuple[str, int]]:
-        """Merge landing rows whose files were not merged before; record the files."""
+        """Merge landing rows whose files were not merged before; record the files.
+
+        The batch is recorded before its first row is written. A merge that stopped halfway is
+        done again under the same batch id, which replaces what it had written; offer it
+        the same files again, alone or with newer ones.
+        """
         merged = self.merged_files()
         fresh = {}
         for service, raw in batches.items():
@@ -256,15 +265,35 @@ class TripState:
                 raw = raw.join(broadcast_if_small(merged.select("source_file").distinct()), "source_file", "left_anti")
             fresh[service] = raw
         batch_id = self.next_batch_id()
+        self._record_batch(batch_id, finished=False)
         touched = self.merge(fresh, batch_id)
         files = None
         for raw in fresh.values():
             names = raw.select("source_file").distinct()
             files = names if files is None else files.unionByName(names)
         files.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.files_path)
+        self._record_batch(batch_id, finished=True)
         return touched
 
+    def _record_batch(self, batch_id: int, finished: bool) -> None:
+        row = self.spark.createDataFrame([(batch_id, finished)], "batch_id long, finished boolean")
+        row.write.mode("append").parquet(self.batches_path)
+
+    def unfinished_batch(self) -> int | None:
+        """The batch whose merge stopped before its files were recorded."""
+        if not path_exists(self.spark, self.batches_path):
+            return None
+        batches = self.spark.read.schema("batch_id long, finished boolean").parquet(self.batches_path)
+        batches = batches.groupBy("batch_id").agg(F.max("finished").alias("finished")).where("not finished")
+        merged = self.merged_files()
+        if merged is not None:
+            batches = batches.join(merged.select("batch_id").distinct(), "batch_id", "left_anti")
+        return batches.agg(F.max("batch_id")).first()[0]
+
     def next_batch_id(self) -> int:
+        unfinished = self.unfinished_batch()
+        if unfinished is not None:
+            return unfinished
         staged = self.staged()
         if staged is None:
             return 0

@@ -196,7 +196,8 @@ def stage_taxi_trips(raw: DataFrame, service: str, keep_order: bool = False) ->
     With ``keep_order`` the result also has ``_order``, the survivor's order struct,
     so that survivors of separate batches can be compared later.
     """
-    rows = prepare_taxi_rows(raw)
+    # On the stored column this reaches the scan; NaN passes here and leaves with the next filter.
+    rows = prepare_taxi_rows(raw.where(F.col("fare_amount") > 0))
     kept = rows.where(staging_filter(rows, service))
     survivors = rank_trip_keys(kept, service).where(F.col("_key_rank") == 1)
     if keep_order:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cabflow.plans import core, incremental
@@ -90,6 +91,24 @@ def test_incremental_merge_is_idempotent_and_keeps_untouched_months(spark, sf000
     assert sum(r["total_monthly_trips"] for r in after) == full.agg(F.sum("total_monthly_trips")).first()[0]
 
 
+def test_merge_stopped_before_the_mart_is_made_good_by_a_rerun(spark, sf0001, monkeypatch):
+    rows = read_trips(spark, sf0001, "yellow")
+    early, late = F.col("source_file") < "yellow_tripdata_2022-01.parquet", F.col("source_file") >= "yellow_tripdata_2022-01.parquet"
+    ws, marts = Workspace.create(spark, "test-stopped-merge"), []
+    for name in ("whole", "stopped"):
+        state = incremental.TripState(spark, ws.path(name), core.zones_from(spark, sf0001))
+        state.merge_files({"yellow": rows.where(early)})
+        if name == "stopped":
+            with monkeypatch.context() as patch:
+                patch.setattr(state, "rebuild_groups", lambda *_: 1 / 0)
+                with pytest.raises(ZeroDivisionError):
+                    state.merge_files({"yellow": rows.where(late)})
+        assert state.merge_files({"yellow": rows.where(late)})
+        assert state.unfinished_batch() is None
+        marts.append(state.mart().collect())
+    assert not diff_rows(*marts)
+
+
 def _write_landing(spark, sf_dir, folder, names):
     rows = spark.read.parquet(f"{sf_dir}/yellow_trips.parquet").select("*", F.col("_metadata.row_index").alias("_o"))
     (

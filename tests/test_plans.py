@@ -42,6 +42,11 @@ def test_lake_month_reads_are_partition_pruned(spark, sf0001):
     assert df.select("month").distinct().collect()[0][0] == 2
 
 
+def test_fare_filter_reaches_the_scan(spark, sf0001):
+    text = plan_text(core.stage_taxi_trips(read_trips(spark, sf0001, "yellow"), "yellow"))
+    assert "GreaterThan(fare_amount,0.0)" in text
+
+
 def test_scan_reads_only_needed_columns(spark, sf0001):
     df = read_trips(spark, sf0001, "yellow").groupBy("vendorid").count()
     text = plan_text(df)
