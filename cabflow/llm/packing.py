@@ -10,21 +10,26 @@ source is owed by the packs before, known from the text sizes per pack and sourc
 
 from __future__ import annotations
 
-import base64
 import os
+import re
+import struct
 import zlib
-from functools import lru_cache
+from collections.abc import Callable
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cabflow.llm.common import read_table, stored, text_or_empty
 
-# How the byte-level vocabulary splits a text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A word with the white space before it. Byte-level tokens never reach from a word into the
+# white space after it, so these chunks have the same tokens apart as in their text.
+_CHUNKS = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
+# Other characters that may count as white space; texts with them are not cut.
+_OTHER_SPACES = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]")
 
 # Packs that pass on their deficits to one another.
 PACKS_IN_LANE = 1000
@@ -49,14 +54,33 @@ PIECES_DDL = (
 
 
 def default_vocabulary() -> str:
-    """The byte-level rank file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    """The byte-level tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 @lru_cache(maxsize=2)
-def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def _tokenizer(vocabulary: bytes) -> Tokenizer:
+    return Tokenizer.from_buffer(vocabulary)
+
+
+def text_encoder(vocabulary: bytes) -> Callable[[str], bytes]:
+    """A function from a text to its ids as little-endian 32-bit numbers.
+
+    It encodes each different word once and remembers all of them, so it is meant for the
+    texts of one pack.
+    """
+    tokenizer = _tokenizer(vocabulary)
+
+    @cache
+    def encode_chunk(chunk: str) -> bytes:
+        ids = tokenizer.encode(chunk, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def encode(text: str) -> bytes:
+        chunks = [text] if _OTHER_SPACES.search(text) else _CHUNKS.findall(text)
+        return b"".join(map(encode_chunk, chunks))
+
+    return encode
 
 
 def fill_windows(queues: list[list[tuple[int, int]]], shares, deficits, window: int):
@@ -95,7 +119,8 @@ def fill_windows(queues: list[list[tuple[int, int]]], shares, deficits, window:
 
 
 def _pack(texts: pa.Table, owed: pa.Table, vocabulary: bytes, window: int, end_id: int) -> pa.Table:
-    encoding = _encoding(vocabulary)
+    encode = text_encoder(vocabulary)
+    end_mark = struct.pack("<I", end_id)
     pack = texts["pack"][0].as_py()
     ids, sources, seeds = (texts[name].to_pylist() for name in ("id", "source", "order"))
     order = sorted(range(len(ids)), key=lambda i: (seeds[i], ids[i] or 0))
@@ -104,7 +129,7 @@ def _pack(texts: pa.Table, owed: pa.Table, vocabulary: bytes, window: int, end_i
     for text in texts["text"]:
         text = text.as_py()
         n_bytes += len(text.encode())
-        tokens.append(np.array([*encoding.encode_ordinary(text), end_id], dtype="<u4"))
+        tokens.append(np.frombuffer(encode(text) + end_mark, dtype="<u4"))
     rows = sorted(owed.to_pylist(), key=lambda row: (row["source"] is None, row["source"] or ""))
     number_of = {row["source"]: k for k, row in enumerate(rows)}
     queues: list[list[tuple[int, int]]] = [[] for _ in rows]
@@ -158,7 +183,7 @@ def pack_documents(
     Returns one row per piece: ``id_col``, ``start`` (the document's tokens before it),
     ``length``, ``ids_crc32`` (of the ids as little-endian 32-bit numbers), ``doc_tokens``
     (with the end mark), ``sequence_id``, ``offset`` and ``source``. ``vocabulary_path`` is a
-    byte-level rank file that the driver can read; executors get its content. All windows
+    byte-level tokenizer file that the driver can read; executors get its content. All windows
     of a pack are full but its last, which alone needs padding. The mixture is that of the
     input, held level over windows and packs. A NULL or empty text is its end mark alone;
     repeated rows are packed as often as they occur; NULL is a source of its own.

@@ -169,6 +169,22 @@ def test_packing_holds_every_token_once(docs, empty):
     assert packing.pack_documents(empty, packing.default_vocabulary()).count() == 0
 
 
+def test_packing_encodes_marks_and_long_runs_of_spaces(spark):
+    tokenizer = Tokenizer.from_file(packing.default_vocabulary())
+    # Made up: the text of a special token, long runs of white space, unusual spaces.
+    texts = ["one<|endoftext|> two", "a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "a\u00a0 b \u3000\tc\x1c d's  e\n"]
+    docs = spark.createDataFrame([(k, text, "a") for k, text in enumerate(texts)], "doc_id long, text string, source string")
+    pieces = packing.pack_documents(docs, packing.default_vocabulary(), window=2_000_000).orderBy("doc_id", "start").collect()
+    for k, text in enumerate(texts):
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        own = [row for row in pieces if row["doc_id"] == k]
+        assert sum(row["length"] for row in own) == len(ids)
+        for row in own:
+            piece = ids[row["start"] : row["start"] + row["length"]]
+            assert row["doc_tokens"] == len(ids)
+            assert row["ids_crc32"] == zlib.crc32(b"".join(i.to_bytes(4, "little") for i in piece))
+
+
 def test_windows_keep_the_mixture_level():
     queues = [[(k, 100) for k in range(300)], [(1000 + k, 700) for k in range(14)]]
     served = Counter()
