@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from cabflow.llm.common import read_table, text_or_empty
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _PARTS = re.compile(r"[a-z]+")
+# "has-sidebar" tells what stands beside or in a container, not what it is.
+_BESIDE = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]+[a-z]+")
 
 # Elements whose content is never text of the page.
 UNREAD = {"script", "style", "title", "template", "noscript", "iframe", "object", "svg", "textarea", "select", "canvas"}
@@ -47,19 +49,33 @@ class Block:
 
 
 def _kind(tag: str, attributes: str) -> int:
-    """1 for a content container, -1 for boilerplate, 0 if the element does not tell."""
-    names: set[str] = set()
-    if tag not in ("html", "body"):
-        for found in _NAMES.findall(attributes):
-            names.update(_PARTS.findall("".join(found).lower()))
-    if tag in BOILERPLATE_TAGS or (tag not in CONTENT_TAGS and names & BOILERPLATE_NAMES) or names & {"comment", "comments"}:
+    """1 for a content container, -1 for boilerplate, 0 if the element does not tell.
+
+    An id counts before a class or role. In each, a name for content alone outweighs others.
+    """
+    if tag in BOILERPLATE_TAGS:
+        return -1
+    found = [] if tag in ("html", "body") else sorted(_NAMES.findall(attributes), key=lambda own: own[0].lower() != "id")
+    values = [[set(_PARTS.findall(name)) for name in _BESIDE.sub("", "".join(own[1:]).lower()).split()] for own in found]
+    if any(name & {"comment", "comments"} for names in values for name in names):
         return -1
-    return int(tag in CONTENT_TAGS or bool(names & CONTENT_NAMES))
+    if tag in CONTENT_TAGS:
+        return 1
+    for names in values:
+        if any(name & CONTENT_NAMES and not name & BOILERPLATE_NAMES for name in names):
+            return 1
+        if any(name & BOILERPLATE_NAMES for name in names):
+            return -1
+    return 0
 
 
 def _evidence(kind: int, words: int, linked: int) -> float:
-    """Log-odds that a block is content."""
-    return 6.0 * kind + min(words / 20, 2.0) - 0.5 - 4.0 * linked / max(words, 1)
+    """Log-odds that a block is content.
+
+    Without links and outside boilerplate they exceed the weight of all edges that a block
+    can have, so such a block is content however short it is.
+    """
+    return 9.0 * kind + 2.5 + min(words / 20, 2.0) - 7.0 * linked / max(words, 1)
 
 
 def page_blocks(html: str) -> list[Block]:

@@ -266,5 +266,19 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert html_text.main_text("<article><p>cut off <b").split() == ["cut", "off"]
 
 
+def test_main_text_keeps_short_blocks_outside_boilerplate():
+    page = "<nav><a href=x>Home</a></nav><div><p>Closed today.</p><p>Back on Monday.</p></div><footer>c</footer>"
+    assert html_text.main_text(page) == "Closed today. Back on Monday."
+    page = "<ul><li>Milk<li><a href=x>More offers</a><li>Eggs</ul>"
+    assert html_text.main_text(page) == "Milk Eggs"
+
+
+def test_main_text_keeps_content_beside_a_sidebar():
+    story = prose(4, 200)
+    for names in ("class='content has-sidebar'", "class='content sidebar-right'", "id=content class=sidebar-left", "class=with-sidebar"):
+        page = f"<div {names}>{story}<div class='sidebar'>Most read</div></div><div class='main-nav'>All topics</div>"
+        assert html_text.main_text(page) == story
+
+
 def test_minimum_cut_follows_strong_neighbours():
     assert html_text.content_side([5.0, -0.5, 5.0, -9.0], [(0, 1, 1.0), (1, 2, 1.0), (2, 3, 1.0)]) == {0, 1, 2}
