@@ -1,12 +1,12 @@
 """Mixing of sources to target weights by Sainte-Laguë apportionment of word blocks.
 
 Sources get shares of a word budget by weight. A source can be repeated only so often;
-what it cannot fill is shared among the others by weight. The documents of each source
-are dealt over shards, and each cell of source and shard is apportioned whole blocks of
-equal word count: a cell gets its k-th block while its quotient ``words / (2k - 1)`` is at
-least half a block, which is the Sainte-Laguë rule with the block as common divisor and is
-the same as rounding ``words / block``. In a cell the documents lie on a circle in seeded
-order, and the blocks taken run on from a seeded first block, so few documents are cut.
+what it cannot fill is shared among the others by weight. The documents of a large source
+are dealt over shards. The source's target is a fixed number of blocks of equal word count,
+and its shards get them by highest quotients ``words / (2k - 1)`` for their k-th block; the
+words that whole blocks leave over are added where there is room, so the shards' quotas add
+up to the target. In a shard the documents lie on a circle in seeded order, and the words
+taken run on from a seeded first block, so few documents are cut.
 """
 
 from __future__ import annotations
@@ -57,6 +57,46 @@ def source_targets(
     )
 
 
+def shard_quotas(cells: DataFrame, block_words: int, max_repeats: int) -> DataFrame:
+    """Words to take from every shard: ``source``, ``shard`` and ``cell_words``.
+
+    ``cells`` has the words of each shard as ``cell_size``, with ``source_size`` and
+    ``target`` of its source. The quotas of a source add up to its target in whole words,
+    and none exceeds ``max_repeats`` times the shard. The windows run over one row per
+    shard, and about five per shard for the quotients that can decide.
+    """
+    source = Window.partitionBy("source")
+    blocks = F.floor(F.col("target") / block_words)
+    ideal = F.col("blocks") * F.col("cell_size") / F.col("source_size")
+    # The common divisor that gives out all blocks is within this part of the ideal one.
+    slack = F.col("cell_size") / F.col("source_size") * F.count(F.lit(1)).over(source) / 2
+    bounded = (
+        cells.where("cell_size > 0")
+        .withColumn("blocks", blocks)
+        .withColumn("sure", F.greatest(F.lit(0), F.floor(ideal - slack - 0.5)).cast("long"))
+        .withColumn("most", F.ceil(ideal + slack + 1.5).cast("long"))
+        .withColumn("open", F.col("blocks") - F.sum("sure").over(source))
+    )
+    quotients = bounded.withColumn("k", F.explode(F.sequence(F.col("sure") + 1, F.col("most"))))
+    highest = source.orderBy((F.col("cell_size") / (2 * F.col("k") - 1)).desc(), "shard", "k")
+    given = (
+        quotients.withColumn("won", (F.row_number().over(highest) <= F.col("open")).cast("long"))
+        .groupBy("source", "shard")
+        .agg(
+            F.first("cell_size").alias("cell_size"),
+            F.first("target").alias("target"),
+            (F.first("sure") + F.sum("won")).alias("cell_blocks"),
+        )
+        .withColumn("full", F.floor(F.col("cell_size") * max_repeats))
+        .withColumn("in_blocks", F.least(F.col("cell_blocks") * block_words, "full"))
+        .withColumn("room", F.col("full") - F.col("in_blocks"))
+    )
+    left = F.round("target").cast("long") - F.sum("in_blocks").over(source)
+    room_before = F.sum("room").over(source.orderBy("shard")) - F.col("room")
+    added = F.greatest(F.lit(0), F.least("room", left - room_before))
+    return given.select("source", "shard", (F.col("in_blocks") + added).cast("long").alias("cell_words"))
+
+
 def _overlap(start: Column, end: Column, run_start: Column, run_end: Column) -> tuple[Column, Column]:
     low = F.greatest(start, run_start)
     return low, F.greatest(low, F.least(end, run_end))
@@ -91,27 +131,43 @@ def plan_mix(
         ),
         "word-counts",
     )
-    shards = max(1, -(-sizes.count() // shard_rows))
-    targets = source_targets(sizes, weights, share, max_repeats)
-    dealt = sizes.withColumn("order", F.xxhash64("id", F.lit(seed))).withColumn(
-        "shard", F.pmod(F.xxhash64("order"), F.lit(shards))
+    targets = source_targets(sizes, weights, share, max_repeats).withColumnRenamed("source", "target_source")
+    # Only sources of more than one shard are listed, so the list is short in any table.
+    shards = (
+        sizes.groupBy(F.col("source").alias("large_source"))
+        .agg(F.ceil(F.count(F.lit(1)) / shard_rows).alias("shards"))
+        .where("shards > 1")
+    )
+    dealt = (
+        sizes.join(F.broadcast(shards), F.col("source").eqNullSafe(F.col("large_source")), "left")
+        .withColumn("order", F.xxhash64("id", F.lit(seed)))
+        .withColumn("shard", F.pmod(F.xxhash64("order"), F.coalesce("shards", F.lit(1))))
+        .select("id", "source", "size", "order", "shard")
+    )
+    cells = dealt.groupBy("source", "shard").agg(F.sum("size").alias("cell_size"))
+    cells = cells.join(targets, F.col("source").eqNullSafe(F.col("target_source"))).drop("target_source")
+    quotas = shard_quotas(cells, block_words, max_repeats).toDF("quota_source", "quota_shard", "cell_words")
+    cells = cells.join(
+        quotas, F.col("source").eqNullSafe(F.col("quota_source")) & (F.col("shard") == F.col("quota_shard")), "left"
+    ).select(
+        F.col("source").alias("cell_source"),
+        F.col("shard").alias("cell_shard"),
+        "cell_size",
+        "source_size",
+        "target",
+        F.coalesce("cell_words", F.lit(0)).alias("cell_words"),
     )
+    cells = stored(cells, "mix-quotas")
     cell = Window.partitionBy("source", "shard")
     line = cell.orderBy("order", "id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = (
-        dealt.withColumn("end", F.sum("size").over(line))
-        .withColumn("start", F.col("end") - F.col("size"))
-        .withColumn("cell_size", F.sum("size").over(cell))
+    placed = dealt.withColumn("end", F.sum("size").over(line)).withColumn("start", F.col("end") - F.col("size"))
+    joined = placed.join(
+        cells, F.col("source").eqNullSafe(F.col("cell_source")) & (F.col("shard") == F.col("cell_shard"))
     )
-    t = targets.withColumnRenamed("source", "target_source")
-    joined = placed.join(t, placed["source"].eqNullSafe(t["target_source"]))
-    quota = F.round(F.col("target") * F.col("cell_size") / F.col("source_size") / block_words)
-    cell_words = F.least(quota * block_words, F.col("cell_size") * max_repeats).cast("long")
     blocks = F.greatest(F.lit(1), F.ceil(F.col("cell_size") / block_words))
     first_block = F.pmod(F.xxhash64("source", "shard", F.lit(seed)), blocks)
     cut = (
-        joined.withColumn("cell_words", F.when(F.col("cell_size") > 0, cell_words).otherwise(0))
-        .withColumn("copies", F.when(F.col("cell_size") > 0, F.floor(F.col("cell_words") / F.col("cell_size"))).otherwise(0))
+        joined.withColumn("copies", F.when(F.col("cell_size") > 0, F.floor(F.col("cell_words") / F.col("cell_size"))).otherwise(0))
         .withColumn("run_start", first_block * block_words)
         .withColumn("run_end", F.col("run_start") + F.col("cell_words") - F.col("copies") * F.col("cell_size"))
     )

@@ -143,6 +143,29 @@ def test_mix_reaches_its_targets(docs, empty):
     assert mixing.plan_mix(empty).count() == 0
 
 
+def test_mix_reaches_its_targets_over_many_small_shards(spark):
+    rows = [(k, prose(k, 5 if k < 300 else 40), "short" if k < 300 else "long") for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for shard_rows in (1, 7, 1000):
+        plan = mixing.plan_mix(docs, weights=(3, 1), share=0.75, shard_rows=shard_rows).collect()
+        taken, target = Counter(), {}
+        for row in plan:
+            assert 0 <= row["taken"] <= 2 * row["size"]
+            taken[row["source_size"]] += row["taken"]
+            target[row["source_size"]] = row["target"]
+        assert taken == {size: round(words) for size, words in target.items()}
+
+
+def test_shards_get_blocks_by_highest_quotients(spark):
+    sizes = [1000, 3, 410, 95, 41, 777, 8, 8]
+    rows = [("a", k, size, sum(sizes), 1600.0) for k, size in enumerate(sizes)]
+    cells = spark.createDataFrame(rows, "source string, shard long, cell_size long, source_size long, target double")
+    quotas = {row["shard"]: row["cell_words"] for row in mixing.shard_quotas(cells, 16, 2).collect()}
+    quotients = sorted(((size / (2 * k - 1), -shard) for shard, size in enumerate(sizes) for k in range(1, 101)), reverse=True)
+    won = Counter(-shard for _, shard in quotients[:100])
+    assert quotas == {shard: 16 * won[shard] for shard in range(len(sizes))}
+
+
 def test_packing_holds_every_token_once(docs, empty):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
