@@ -11,25 +11,17 @@ source is owed by the packs before, known from the text sizes per pack and sourc
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
-from collections.abc import Callable
-from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cabflow.llm.common import read_table, stored, text_or_empty
-
-# A word with the white space before it. Byte-level tokens never reach from a word into the
-# white space after it, so these chunks have the same tokens apart as in their text.
-_CHUNKS = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
-# Other characters that may count as white space; texts with them are not cut.
-_OTHER_SPACES = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]")
+from cabflow.llm.tokens import byte_level_encoder
 
 # Packs that pass on their deficits to one another.
 PACKS_IN_LANE = 1000
@@ -58,31 +50,6 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(vocabulary: bytes) -> Tokenizer:
-    return Tokenizer.from_buffer(vocabulary)
-
-
-def text_encoder(vocabulary: bytes) -> Callable[[str], bytes]:
-    """A function from a text to its ids as little-endian 32-bit numbers.
-
-    It encodes each different word once and remembers all of them, so it is meant for the
-    texts of one pack.
-    """
-    tokenizer = _tokenizer(vocabulary)
-
-    @cache
-    def encode_chunk(chunk: str) -> bytes:
-        ids = tokenizer.encode(chunk, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def encode(text: str) -> bytes:
-        chunks = [text] if _OTHER_SPACES.search(text) else _CHUNKS.findall(text)
-        return b"".join(map(encode_chunk, chunks))
-
-    return encode
-
-
 def fill_windows(queues: list[list[tuple[int, int]]], shares, deficits, window: int):
     """Deal documents to windows by deficit round-robin.
 
@@ -119,17 +86,13 @@ def fill_windows(queues: list[list[tuple[int, int]]], shares, deficits, window:
 
 
 def _pack(texts: pa.Table, owed: pa.Table, vocabulary: bytes, window: int, end_id: int) -> pa.Table:
-    encode = text_encoder(vocabulary)
     end_mark = struct.pack("<I", end_id)
     pack = texts["pack"][0].as_py()
     ids, sources, seeds = (texts[name].to_pylist() for name in ("id", "source", "order"))
     order = sorted(range(len(ids)), key=lambda i: (seeds[i], ids[i] or 0))
-    tokens = []
-    n_bytes = 0
-    for text in texts["text"]:
-        text = text.as_py()
-        n_bytes += len(text.encode())
-        tokens.append(np.frombuffer(encode(text) + end_mark, dtype="<u4"))
+    encoded = byte_level_encoder(vocabulary).encode(texts["text"].to_pylist())
+    tokens = [np.frombuffer(text_ids + end_mark, dtype="<u4") for text_ids in encoded]
+    n_bytes = pc.sum(pc.binary_length(texts["text"])).as_py()
     rows = sorted(owed.to_pylist(), key=lambda row: (row["source"] is None, row["source"] or ""))
     number_of = {row["source"]: k for k, row in enumerate(rows)}
     queues: list[list[tuple[int, int]]] = [[] for _ in rows]

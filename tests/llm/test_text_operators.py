@@ -192,10 +192,23 @@ def test_packing_holds_every_token_once(docs, empty):
     assert packing.pack_documents(empty, packing.default_vocabulary()).count() == 0
 
 
+def test_packing_pads_only_the_last_window_of_a_pack(spark):
+    rows = [(k, prose(k, 20 + k * 37 % 400), "abc"[k % 3]) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = packing.pack_documents(docs, packing.default_vocabulary(), pack_bytes=60_000).collect()
+    filled = Counter()
+    for row in pieces:
+        filled[row["sequence_id"]] += row["length"]
+    packs = {number >> 32 for number in filled}
+    assert len(packs) > 2
+    assert sum(tokens < 1024 for tokens in filled.values()) <= len(packs)
+
+
 def test_packing_encodes_marks_and_long_runs_of_spaces(spark):
     tokenizer = Tokenizer.from_file(packing.default_vocabulary())
     # Made up: the text of a special token, long runs of white space, unusual spaces.
     texts = ["one<|endoftext|> two", "a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "a\u00a0 b \u3000\tc\x1c d's  e\n"]
+    texts += [" it's we'll x5y caf\u00e9, n\u00bd5 (two)%% 'S\n\n  Word.<|endoftext|>! '", "'s 'll.x"]
     docs = spark.createDataFrame([(k, text, "a") for k, text in enumerate(texts)], "doc_id long, text string, source string")
     pieces = packing.pack_documents(docs, packing.default_vocabulary(), window=2_000_000).orderBy("doc_id", "start").collect()
     for k, text in enumerate(texts):
