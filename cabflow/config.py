@@ -78,3 +78,32 @@ def service_spec(service: str) -> ServiceSpec:
         raise ValueError(
             f"unknown service {service!r}; expected one of {', '.join(SERVICES)}"
         ) from None
+
+
+# Columns of each service's lake and their types, whatever types a delivered file has.
+LAKE_COLUMNS = {
+    "yellow": (
+        "vendorid long, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, passenger_count double, "
+        "trip_distance double, ratecodeid double, store_and_fwd_flag string, pulocationid long, dolocationid long, "
+        "payment_type double, fare_amount double, extra double, mta_tax double, tip_amount double, tolls_amount double, "
+        "improvement_surcharge double, total_amount double, congestion_surcharge double, airport_fee double"
+    ),
+    "green": (
+        "vendorid long, lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, store_and_fwd_flag string, "
+        "ratecodeid double, pulocationid long, dolocationid long, passenger_count double, trip_distance double, "
+        "fare_amount double, extra double, mta_tax double, tip_amount double, tolls_amount double, ehail_fee double, "
+        "improvement_surcharge double, total_amount double, payment_type double, trip_type double, congestion_surcharge double"
+    ),
+    "fhv": (
+        "dispatching_base_num string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, pulocationid double, "
+        "dolocationid double, sr_flag double, affiliated_base_number string"
+    ),
+    "fhvhv": (
+        "hvfhs_license_num string, dispatching_base_num string, originating_base_num string, request_datetime timestamp_ntz, "
+        "on_scene_datetime timestamp_ntz, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, pulocationid long, "
+        "dolocationid long, trip_miles double, trip_time long, base_passenger_fare double, tolls double, bcf double, "
+        "sales_tax double, congestion_surcharge double, airport_fee double, tips double, driver_pay double, "
+        "shared_request_flag string, shared_match_flag string, access_a_ride_flag string, wav_request_flag string, "
+        "wav_match_flag string"
+    ),
+}

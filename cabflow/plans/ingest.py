@@ -73,31 +73,41 @@ def ingest(
     months: list[tuple[int, int]] | None = None,
 ) -> DataFrame:
     """Land the listed months (all files when None) in one job; return those partitions."""
-    landed = landed_rows(_files_for(spark, source_dir, service, months), service)
+    return ingest_rows(spark, _files_for(spark, source_dir, service, months), service, lake_root, months)
+
+
+def ingest_rows(
+    spark: SparkSession, rows: DataFrame, service: str, lake_root: str, months: list[tuple[int, int]] | None = None
+) -> DataFrame:
+    """Land the rows of whole landing files, which replace their months; return those partitions.
+
+    ``months`` are the files' months; without them they are taken from the rows.
+    """
+    landed = landed_rows(rows, service)
     lake.write_months(landed, lake_root)
-    written = lake.read_lake(spark, lake_root, landed.schema)
-    if months is not None:
-        written = lake.read_months(spark, lake_root, months, landed.schema)
+    written = lake.read_months(spark, lake_root, months or file_months(rows), landed.schema)
     counts = written.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
     lake.record_months(spark, lake_root, counts)
     log_batch(written, service)
     return written
 
 
+def file_months(rows: DataFrame) -> list[tuple[int, int]]:
+    """(year, month) of every landing file that ``rows`` hold: a list bounded by the calendar."""
+    if "year" not in rows.columns:
+        rows = with_file_month(rows.select("source_file").distinct())
+    return sorted((r["year"], r["month"]) for r in rows.select("year", "month").distinct().collect())
+
+
 def ingest_files(spark: SparkSession, paths: list[str], service: str, lake_root: str) -> DataFrame:
     """Land separate monthly landing files (named '{service}_tripdata_{YYYY}-{MM}.parquet').
 
-    Files whose column types drift are read in one scan per schema and reconciled
-    by casts to a common type; each file's month is replaced in the lake.
+    Files may differ in column types, in the case of names and in missing columns. The lake's
+    layout is fixed in advance, so landing them singly, together or in any order gives the same
+    lake; a value that doesn't fit it stops the job. Each file's month is replaced.
     """
-    landed = landed_rows(read_landing_files(spark, paths), service)
-    lake.write_months(landed, lake_root)
-    written = lake.read_lake(spark, lake_root, landed.schema)
     months = sorted({file_month_of(p.rstrip("/").rsplit("/", 1)[-1]) for p in paths})
-    written = lake.read_months(spark, lake_root, months, landed.schema)
-    lake.record_months(spark, lake_root, written.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows")))
-    log_batch(written, service)
-    return written
+    return ingest_rows(spark, read_landing_files(spark, paths, service), service, lake_root, months)
 
 
 def file_month_of(name: str) -> tuple[int, int]:
@@ -141,9 +151,7 @@ def resume_ingest(
 
 def listed_months(spark: SparkSession, source_dir: str, service: str) -> list[tuple[int, int]]:
     """Every (year, month) that has a landing file in the service's table."""
-    files = with_file_month(read_trips(spark, source_dir, service).select("source_file").distinct())
-    # One row per landing file name: bounded by the calendar, not by trip volume.
-    return sorted({(r["year"], r["month"]) for r in files.select("year", "month").collect()})
+    return file_months(read_trips(spark, source_dir, service))
 
 
 # Load -------------------------------------------------------------------------------

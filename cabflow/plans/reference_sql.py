@@ -119,3 +119,7 @@ DEPENDS_ON["build_warehouse"] = ["quality_report"]
 DEPENDS_ON["stg_test_run_sample"] = ["stg_yellow_tripdata"]
 DEPENDS_ON["zone_demand_forecast"] = ["fact_trips", "dim_zones"]
 DEPENDS_ON["approx_fare_quantiles"] = ["fact_trips"]
+DEPENDS_ON["peak_concurrent_trips"] = []
+DEPENDS_ON["revenue_history_by_file"] = ["stg_yellow_tripdata", "stg_green_tripdata"]
+DEPENDS_ON["fhv_staging"] = []
+DEPENDS_ON["fact_trips_all_services"] = ["fact_trips", "fact_trips_fhvhv", "fhv_staging", "dim_zones"]

@@ -8,12 +8,16 @@ column names, so code never depends on the case the producer used.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabflow.config import service_spec
+from cabflow.config import LAKE_COLUMNS, service_spec
 
+# A landing file may itself be a folder of part files.
+LANDING_FILE_IN_PATH = r"/([a-z]+_tripdata_\d{4}-\d{2}\.parquet)(?:/[^/]+)?$"
 FILE_NAME_PATTERN = r"^([a-z]+)_tripdata_(\d{4})-(\d{2})\.parquet$"
 
 
@@ -136,9 +140,46 @@ def reconcile_frames(frames: list[DataFrame]) -> DataFrame:
     return result
 
 
-def read_landing_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+def lake_column(df: DataFrame, name: str, dtype: T.DataType) -> Column:
+    """A column of ``df`` as the lake's type; a value that the type can't hold exactly is an error."""
+    if name not in df.columns:
+        return F.lit(None).cast(dtype).alias(name)
+    value, stored = F.col(name), df.schema[name].dataType
+    if stored == dtype or isinstance(stored, T.NullType):
+        return value.cast(dtype).alias(name)
+    cast = value.try_cast(dtype)
+    lost = cast.isNull()
+    if isinstance(stored, T.NumericType) and isinstance(dtype, T.NumericType):
+        if isinstance(stored, (T.DoubleType, T.FloatType)) and not isinstance(dtype, (T.DoubleType, T.FloatType)):
+            value = F.when(~F.isnan(value), value)  # not a number is a missing one
+        lost = lost | (cast.try_cast(stored) != value)
+    message = F.concat(F.lit(f"{name} can't be stored as {dtype.simpleString()}: "), value.cast("string"))
+    return F.when(value.isNotNull() & lost, F.raise_error(message)).otherwise(cast).alias(name)
+
+
+def conform_to_lake(df: DataFrame, service: str) -> DataFrame:
+    """Landing rows in the lake's fixed layout (``LAKE_COLUMNS``), so files may arrive in any order.
+
+    Names match whatever their case; a column missing from a file is NULL; one that the lake
+    doesn't have is an error unless the file has nothing in it. Columns about the landing file
+    are kept.
+    """
+    df = parse_times(lower_case_columns(df), service)
+    layout = T.StructType.fromDDL(LAKE_COLUMNS[service])
+    about_file = [c for c in ("source_file", "_file", "_row") if c in df.columns]
+    unknown = set(df.columns) - set(layout.fieldNames()) - set(about_file)
+    unknown = {name for name in unknown if not isinstance(df.schema[name].dataType, T.NullType)}
+    if unknown:
+        raise ValueError(f"columns that the {service} lake doesn't have: {', '.join(sorted(unknown))}")
+    return df.select(*[lake_column(df, field.name, field.dataType) for field in layout], *about_file)
+
+
+def read_landing_files(spark: SparkSession, paths: list[str], service: str | None = None) -> DataFrame:
     """Read separate landing files whose schemas may drift, as one frame.
 
+    With ``service`` the rows have its lake's fixed layout; otherwise types are widened to what
+    the files have in common.
+
     Files are grouped by their footer schema; each group is one scan, so a
     thousand files with two schemas give two scans. Each row carries ``source_file``
     (the file name), ``_file`` and ``_row`` (its position in the file).
@@ -153,9 +194,11 @@ def read_landing_files(spark: SparkSession, paths: list[str]) -> DataFrame:
         frames.append(
             df.select(
                 "*",
-                F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("source_file"),
+                F.regexp_extract(F.col("_metadata.file_path"), LANDING_FILE_IN_PATH, 1).alias("source_file"),
                 F.col("_metadata.file_path").alias("_file"),
                 F.col("_metadata.row_index").alias("_row"),
             )
         )
-    return reconcile_frames(frames)
+    if service is None:
+        return reconcile_frames(frames)
+    return reduce(DataFrame.unionByName, [conform_to_lake(frame, service) for frame in frames])

@@ -2,7 +2,8 @@
 
 import pytest
 
-from cabflow.plans import audits, core, incremental, ingest, models, reports, staging, steps, warehouse
+from cabflow.plans import all_services, audits, core, fleet, history, incremental, ingest, models, reports, staging, steps
+from cabflow.plans import warehouse
 from cabflow.plans.reference_sql import reference_sql
 from tests.compare import diff_rows
 from tests.conftest import duck_for
@@ -38,6 +39,10 @@ JOBS = {
     "stg_test_run_sample": staging.stg_test_run_sample_job,
     "zone_demand_forecast": models.zone_demand_forecast_job,
     "approx_fare_quantiles": reports.approx_fare_quantiles_job,
+    "fhv_staging": all_services.fhv_staging_job,
+    "fact_trips_all_services": all_services.fact_trips_all_services_job,
+    "peak_concurrent_trips": fleet.peak_concurrent_trips_job,
+    "revenue_history_by_file": history.revenue_history_by_file_job,
 }
 for _name in [
     "revenue_by_borough_month", "zone_pair_trip_flows", "hourly_pickup_demand", "payment_mix_monthly",
