@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cabflow.llm.common import read_table, stored
 from cabflow.llm.components import connected_components
+from cabflow.operators.joins import broadcast_if_small
 
 SKETCH_BITS = 128
 # Neighbours on each side that a pass compares a vector with.
@@ -263,8 +264,10 @@ def near_vectors(
     groups = stored(groups.join(distinct.select("id", "copies").hint("merge"), "id"), "vector-groups")
 
     blocks = groups.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    large = broadcast_if_small(stored(blocks.where("blocks > 1"), "vector-large-groups"))
+    members = groups.join(large, "cluster", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    members = groups.join(blocks.hint("merge"), "cluster").withColumn("own", own)
+    members = members.withColumn("own", own)
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     members = members.select(
         "cluster", "id", "copies", "blocks", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"),
@@ -272,7 +275,7 @@ def near_vectors(
     )
     verified = stored(verified_links(members.join(rows.hint("merge"), "id"), max(1, length), threshold), "vector-links")
     totals = verified.groupBy("id").agg(F.sum("weight").alias("weight"), F.min("label").alias("label"), F.count("*").alias("parts"))
-    if count > BLOCK and not blocks.where("blocks > 1").isEmpty():
+    if not large.isEmpty():
         joined = connected_components(verified.select(F.col("id").alias("a"), F.col("label").alias("b")))
         totals = totals.drop("label").join(joined.withColumnRenamed("component", "label"), "id", "left")
 
