@@ -22,8 +22,8 @@ from cabflow.config import (
 from cabflow.functions import nan_to_null, round_to_long, surrogate_key
 from cabflow.operators.joins import fits_broadcast
 from cabflow.plans.core import MAX_BROADCAST_ZONES
-from cabflow.plans.ingest import backfill_ingest_job
-from cabflow.plans.staging import prepare_taxi_rows, rank_trip_keys, staging_filter
+from cabflow.plans.ingest import backfill_ingest_job, missing_passengers_by_month
+from cabflow.plans.staging import prepare_taxi_rows, staging_filter, survivor_key
 from cabflow.sources.landing import read_trips, with_file_month
 from cabflow.sources.storage import Workspace, publish_table
 from cabflow.sources.zones import read_zone_lookup
@@ -70,16 +70,8 @@ def profile_batch(rows: DataFrame, service: str) -> DataFrame:
 def audit_missing_passengers(rows: DataFrame, service: str) -> DataFrame:
     """Per landing-file month: kept rows and passenger counts missing before/after the fill."""
     kept = with_file_month(distinct_within_file(rows))
-    return kept.groupBy("year", "month").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(nan_to_null(F.col("passenger_count")).isNull()).alias("missing_before"),
-    ).select(
-        F.lit(service).alias("service"),
-        "year",
-        "month",
-        "rows",
-        "missing_before",
-        F.lit(0).cast("long").alias("missing_after"),
+    return missing_passengers_by_month(kept, service).select(
+        F.lit(service).alias("service"), "year", "month", "rows", "missing_before", "missing_after"
     )
 
 
@@ -181,6 +173,29 @@ def staging_input(rows: DataFrame) -> DataFrame:
     return distinct_within_file(rows)
 
 
+# Copies of one reported row that are written out at once.
+COPIES_AT_ONCE = 4096
+
+
+def non_survivors(passing: DataFrame, service: str) -> DataFrame:
+    """All rows but the one that stands for each trip key: (source_file, vendorid, pickup, _raw_fare).
+
+    Rows that are reported alike are counted first and written out again at the end, and the
+    standing one is found by an aggregation and taken off its count. So staged and rejected
+    rows add up to the input, and no task holds all rows of a key.
+    """
+    key = ["vendorid", service_spec(service).pickup_column]
+    alike = passing.withColumn("_order", survivor_key(passing, service)).groupBy(*key, "source_file", "_raw_fare").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_order").alias("_order")
+    )
+    standing = alike.groupBy(*key).agg(F.min(F.struct("_order", "source_file", "_raw_fare")).alias("_standing"))
+    stands = (F.col("_standing.source_file") == F.col("source_file")) & (F.col("_standing._raw_fare") == F.col("_raw_fare"))
+    left = alike.join(standing, key).withColumn("_rows", F.col("_rows") - stands.cast("int")).where("_rows > 0")
+    left = left.withColumn("_first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_rows") - 1, F.lit(COPIES_AT_ONCE).cast("long"))))
+    copies = F.least(F.col("_rows") - F.col("_first"), F.lit(COPIES_AT_ONCE)).cast("int")
+    return left.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select("source_file", *key, "_raw_fare")
+
+
 def staging_rejects(rows: DataFrame, service: str) -> DataFrame:
     """Every staging input row that staging drops, with the first reason that applies."""
     pickup = service_spec(service).pickup_column
@@ -195,16 +210,9 @@ def staging_rejects(rows: DataFrame, service: str) -> DataFrame:
         .when(~F.coalesce(F.col(pickup).between(lo, hi), F.lit(False)), F.lit("pickup_out_of_range"))
         .otherwise(F.lit("fare_not_positive")),
     )
-    passing = prepared.where(passes)
-    # All but the first row of a key in survivor order, so that staged and rejected rows
-    # add up to the input even where cleaning makes rows equal.
-    duplicates = (
-        rank_trip_keys(passing, service)
-        .where(F.col("_key_rank") > 1)
-        .drop("_key_rank")
-        .withColumn("reason", F.lit("duplicate_key"))
-    )
-    return filtered_out.unionByName(duplicates).select(
+    duplicates = non_survivors(prepared.where(passes), service).withColumn("reason", F.lit("duplicate_key"))
+    reported = ["source_file", "vendorid", pickup, "_raw_fare", "reason"]
+    return filtered_out.select(*reported).unionByName(duplicates.select(*reported)).select(
         F.lit(service).alias("service"),
         "source_file",
         F.col("vendorid").cast("long").alias("vendorid"),

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import logging
 import re
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.config import service_spec
@@ -166,13 +166,13 @@ def fill_passenger_count_for(df: DataFrame, service: str) -> DataFrame:
     )
 
 
-def missing_passengers_by_month(df: DataFrame) -> DataFrame:
-    """Per (year, month): rows, passenger counts missing before the fill and after it."""
-    missing = nan_to_null(F.col("passenger_count")).isNull()
-    return df.groupBy("year", "month").agg(
+def missing_passengers_by_month(df: DataFrame, service: str) -> DataFrame:
+    """Per (year, month): rows, and passenger counts missing in ``df`` and after the load's fill."""
+    filled = fill_passenger_count_for(df.withColumn("_before", F.col("passenger_count")), service)
+    return filled.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(missing).alias("missing_before"),
-        F.lit(0).cast("long").alias("missing_after"),
+        F.count_if(nan_to_null(F.col("_before")).isNull()).alias("missing_before"),
+        F.count_if(nan_to_null(F.col("passenger_count")).isNull()).alias("missing_after"),
     )
 
 
@@ -203,6 +203,12 @@ def write_raw(df: DataFrame, service: str, table_path: str, replace: bool = Fals
     _register_raw(df.sparkSession, service, table_path)
 
 
+def _load_counts(rows: DataFrame) -> list[Column]:
+    """Rows and missing passenger counts, observed while the rows are written."""
+    missing = nan_to_null(F.col("passenger_count")).isNull() if "passenger_count" in rows.columns else F.lit(False)
+    return [F.count(F.lit(1)).alias("rows"), F.count_if(missing).alias("missing")]
+
+
 def load(
     spark: SparkSession,
     service: str,
@@ -217,27 +223,20 @@ def load(
     passenger counts, which is also logged.
     """
     rows = lake.read_months(spark, lake_root, months)
-    observation = Observation(f"load_{service}")
-    observed = rows.observe(
-        observation,
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(nan_to_null(F.col("passenger_count")).isNull()).alias("missing_before")
-        if "passenger_count" in rows.columns
-        else F.lit(0).alias("missing_before"),
-    )
-    write_raw(fill_passenger_count_for(observed, service), service, table_path, replace)
-    metrics = observation.get
+    before, after = Observation(f"load_{service}_before"), Observation(f"load_{service}_after")
+    filled = fill_passenger_count_for(rows.observe(before, *_load_counts(rows)), service)
+    write_raw(filled.observe(after, *_load_counts(filled)), service, table_path, replace)
     log.info(
-        "%s load of %d month(s): %s rows, %s passenger counts missing before the fill, 0 after",
-        service, len(months), metrics.get("rows"), metrics.get("missing_before"),
+        "%s load of %d month(s): %s rows, %s passenger counts missing before the fill, %s stored without",
+        service, len(months), after.get["rows"], before.get["missing"], after.get["missing"],
     )
     report = None
     if service_spec(service).fills_passenger_count:
-        report = missing_passengers_by_month(rows)
+        report = missing_passengers_by_month(rows, service)
         for r in report.orderBy("year", "month").toLocalIterator():
             log.info(
-                "%s %04d-%02d: %d passenger counts missing before the fill, 0 after",
-                service, r["year"], r["month"], r["missing_before"],
+                "%s %04d-%02d: %d passenger counts missing before the fill, %d after",
+                service, r["year"], r["month"], r["missing_before"], r["missing_after"],
             )
     return fill_passenger_count_for(rows, service), report
 
