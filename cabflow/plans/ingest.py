@@ -10,7 +10,7 @@ job instead of one job per month.
 Load reads lake months (partition-pruned), fills a missing taxi passenger count
 with 0, reports how many were missing, and appends the rows to the service's raw
 table ``{service}_taxi_rides``. Appending is the default, so loading a month twice
-doubles it; ``reload_month`` replaces the month's partition instead.
+doubles it; with ``replace`` the month is switched to its new rows in one step.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cabflow.config import service_spec
 from cabflow.functions import nan_to_null
 from cabflow.operators.dedupe import drop_exact_duplicates, number_in_order
-from cabflow.sources import lake
+from cabflow.sources import lake, raw_tables
 from cabflow.sources.landing import FILE_NAME_PATTERN, landing_file_name, parse_times, read_landing_files, read_trips, with_file_month
 from cabflow.sources.storage import Workspace, path_exists
 
@@ -180,27 +180,14 @@ def raw_table_name(service: str) -> str:
     return f"{service}_taxi_rides"
 
 
-def _register_raw(spark: SparkSession, service: str, table_path: str) -> None:
-    """Point the catalog table ``{service}_taxi_rides`` at ``table_path``."""
-    name = raw_table_name(service)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")  # an external table: its files stay
-    spark.catalog.createTable(name, path=table_path, source="parquet")
-    spark.catalog.recoverPartitions(name)
-
-
-def write_raw(df: DataFrame, service: str, table_path: str, replace: bool = False) -> None:
-    """Append rows to the raw table, or replace the months they cover.
-
-    Replacing uses dynamic partition overwrite: the new files are staged and swapped
-    in at commit, so a month is replaced whole and other months are untouched.
-    """
-    writer = df.write.partitionBy("year", "month")
+def write_raw(
+    df: DataFrame, service: str, table_path: str, months: list[tuple[int, int]], replace: bool = False
+) -> None:
+    """Append rows to the raw table, or put them in the place of all that ``months`` held."""
     if replace:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        raw_tables.replace_months(df, raw_table_name(service), table_path, months)
     else:
-        writer = writer.mode("append")
-    writer.parquet(table_path)
-    _register_raw(df.sparkSession, service, table_path)
+        raw_tables.append_rows(df, raw_table_name(service), table_path)
 
 
 def _load_counts(rows: DataFrame) -> list[Column]:
@@ -225,7 +212,7 @@ def load(
     rows = lake.read_months(spark, lake_root, months)
     before, after = Observation(f"load_{service}_before"), Observation(f"load_{service}_after")
     filled = fill_passenger_count_for(rows.observe(before, *_load_counts(rows)), service)
-    write_raw(filled.observe(after, *_load_counts(filled)), service, table_path, replace)
+    write_raw(filled.observe(after, *_load_counts(filled)), service, table_path, months, replace)
     log.info(
         "%s load of %d month(s): %s rows, %s passenger counts missing before the fill, %s stored without",
         service, len(months), after.get["rows"], before.get["missing"], after.get["missing"],
@@ -290,7 +277,7 @@ def reload_month_replace_job(
     ws = Workspace.create(spark, f"reload-{service}")
     ingest(spark, source_dir, service, ws.lake(service), [(year, month)])
     load(spark, service, ws.lake(service), ws.raw_table(service), [(year, month)], replace=True)
-    return lake.read_months(spark, ws.raw_table(service), [(year, month)])
+    return raw_tables.read_raw(spark, ws.raw_table(service)).where((F.col("year") == year) & (F.col("month") == month))
 
 
 def resume_backfill_ingest_job(

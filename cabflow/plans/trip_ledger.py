@@ -28,6 +28,7 @@ from cabflow.plans.staging import (
     conform_taxi, prepare_taxi_rows, stage_fhvhv_trips, staging_filter, survivor_key, survivor_order,
 )
 from cabflow.sources.landing import file_month, file_year, landing_file_name, read_trips, with_file_month
+from cabflow.sources.raw_tables import read_raw
 from cabflow.sources.storage import Workspace, path_exists, publish_table, publish_view
 
 GROUP = ["revenue_zone", "revenue_month", "service_type"]
@@ -232,7 +233,7 @@ class TripStore:
             if service in TAXI_SERVICES:
                 taxis[service] = landed
         if "fhvhv" in landing:
-            raw = self.spark.read.parquet(self.files.raw_table("fhvhv"))
+            raw = read_raw(self.spark, self.files.raw_table("fhvhv"))
             mart = core.dm_monthly_zone_revenue_fhvhv(core.fact_trips_fhvhv(stage_fhvhv_trips(raw), self.zones))
             path = self.files.path("fhvhv_mart", f"version={uuid.uuid4().hex}")
             publish_table(mart, "dm_monthly_zone_revenue_fhvhv", path)
@@ -248,8 +249,9 @@ class TripStore:
         month = ["year", "month"]
         for service, rows in landing.items():
             own = with_file_month(rows.groupBy("source_file").agg(F.count("*").alias("file_rows"))).drop("source_file")
-            for name, path in (("lake_rows", self.files.lake(service)), ("raw_rows", self.files.raw_table(service))):
-                own = own.join(self.spark.read.parquet(path).groupBy(*month).agg(F.count("*").alias(name)), month, "left")
+            lake_rows = self.spark.read.parquet(self.files.lake(service))
+            for name, held in (("lake_rows", lake_rows), ("raw_rows", read_raw(self.spark, self.files.raw_table(service)))):
+                own = own.join(held.groupBy(*month).agg(F.count("*").alias(name)), month, "left")
             own = own.withColumn("service", F.lit(service))
             found = own if found is None else found.unionByName(own)
         return found.join(self.taken_files(), ["service", *month]).select("service", *month, "run", "file_rows", "lake_rows", "raw_rows")

@@ -39,7 +39,7 @@ def test_load_twice_doubles_replace_restores(spark, sf0001):
     load(spark, "green", ws.lake("green"), ws.raw_table("green"), month)
     assert spark.read.parquet(ws.raw_table("green")).count() == 2 * n
     load(spark, "green", ws.lake("green"), ws.raw_table("green"), month, replace=True)
-    raw = spark.read.parquet(ws.raw_table("green"))
+    raw = spark.table("green_taxi_rides")
     assert raw.count() == n
     assert raw.where(F.col("passenger_count").isNull() | F.isnan("passenger_count")).count() == 0
 
