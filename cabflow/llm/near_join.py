@@ -105,10 +105,11 @@ def _compare(table: pa.Table, threshold: float, tolerance: float) -> pa.Table:
         groups.setdefault(key, []).append(row)
     all_ids, all_blocks = table["id"].to_numpy(), table["block"].to_numpy()
     for (_, left, right), rows in groups.items():
-        ids, blocks = all_ids[rows], all_blocks[rows]
-        order = np.argsort(ids)
-        ids, blocks = ids[order], blocks[order]
-        sets = list(shingle_sets([table["text"][rows[i]].as_py().encode() for i in order]))
+        # Repeated rows are one text.
+        texts = sorted({(int(all_ids[row]), table["text"][row].as_py()): row for row in rows}.items())
+        ids = np.array([own[0] for own, _ in texts])
+        blocks = all_blocks[[row for _, row in texts]]
+        sets = list(shingle_sets([own[1].encode() for own, _ in texts]))
         values = min_hashes(sets, BANDS * BAND_ROWS)
         links = np.zeros(len(ids), np.int64)
         parents = list(range(len(ids)))
@@ -145,7 +146,8 @@ def find_near_copies(
     (documents with an equal shingle set, itself included) and ``kept`` (whether it is its
     class's smallest identifier). Texts of fewer than five words are compared as a whole.
     Documents without words, or with a NULL text, are similar to none and stay. Identifiers
-    are whole numbers.
+    are whole numbers. Repeated rows change no links; different texts under one identifier
+    share its class and links.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
     schema = "id long, shingles long, set_hash long, bands array<long>"
