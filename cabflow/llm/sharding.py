@@ -4,8 +4,7 @@ Equal texts form a group that stays together. Small groups are gathered in a fix
 of lots by hash, large ones stand alone, and these few thousand items, each a vector of
 bytes, tokens and rows, are placed largest first on the shard whose residual capacity has
 the highest dot product with them. A last pass moves items to even out the bytes. Only item
-totals reach the driver. A group larger than half a shard is split, as no placement could
-balance it whole.
+totals reach the driver. Only a group with more bytes than a shard is split.
 """
 
 from __future__ import annotations
@@ -70,7 +69,9 @@ def assign_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text
     groups = rows.groupBy("group").agg(*measures)
     part = F.greatest(*[F.col(name) / total[name] for name in MEASURES])
     # At most three groups for each LARGE_PART of the whole, so the list is bounded.
-    large = groups.where(part > LARGE_PART).select("group", F.ceil(part * 2 * shards).alias("pieces"))
+    size_part = F.col("size") / total["size"]
+    pieces = F.when(size_part > 1 / shards, F.ceil(size_part * 2 * shards)).otherwise(1)
+    large = groups.where(part > LARGE_PART).select("group", pieces.alias("pieces"))
     large = F.broadcast(stored(large, "large-groups"))
     piece = F.when(F.col("pieces") > 1, F.pmod(F.xxhash64("id"), F.col("pieces"))).otherwise(0)
     items = (

@@ -1,8 +1,11 @@
 """Text operators against brute force on small made-up tables with odd rows."""
 
 import hashlib
+import itertools
 import os
+import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -98,6 +101,17 @@ def test_near_copies_are_the_same_when_clusters_are_split_in_blocks(spark):
     assert {row["n_links"] for row in whole.values()} == {29}
 
 
+def test_near_copies_count_repeated_rows_once(spark):
+    words = [f"w{k}" for k in range(60)]
+    one, two = " ".join(words), " ".join([*words, "end"])
+    # Made-up rows: identifier 1 comes three times, and once more with a text of its own.
+    rows = [(1, one), (1, one), (1, one), (2, two), (1, "some other words without any likeness")]
+    found = near_join.find_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["class_id"], r["n_links"], r["kept"]) for r in found) == [
+        *[(1, 1, 1, True)] * 4, (2, 1, 1, False),
+    ]
+
+
 def test_repeated_passages_match_a_scan_of_all_windows(docs, empty):
     found = by_id(repeated_passages.find_repeats(docs))
     first = {}
@@ -241,6 +255,21 @@ def test_shards_are_whole_and_numbered_without_gaps(docs, empty):
     assert sharding.assign_shards(empty).count() == 0
 
 
+def test_shards_balance_bytes_and_split_only_what_exceeds_a_shard(spark):
+    # A text with 11% of the bytes fits a shard; one on 30% does not.
+    rows = [(k, "fits a shard" if k % 10 == 0 else "is too much" if k % 3 == 1 else f"text {k:05d}") for k in range(6000)]
+    placed = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts, sizes, shards = dict(rows), Counter(), defaultdict(set)
+    assert sorted(r["doc_id"] for r in placed) == [k for k, _ in rows]
+    for r in placed:
+        text = texts[r["doc_id"]]
+        assert (r["text_crc32"], r["size"]) == (zlib.crc32(text.encode()), len(text.encode()) + 1)
+        sizes[r["shard"]] += r["size"]
+        shards[text].add(r["shard"])
+    assert max(sizes.values()) < 1.02 * min(sizes.values()) and len(sizes) == 8
+    assert {text for text, own in shards.items() if len(own) > 1} == {"is too much"}
+
+
 def test_quality_counts_and_rules(spark, docs, empty):
     found = by_id(quality_rules.measure(docs))
     for k, text in enumerate(TEXTS):
@@ -318,3 +347,44 @@ def test_main_text_keeps_content_beside_a_sidebar():
 
 def test_minimum_cut_follows_strong_neighbours():
     assert html_text.content_side([5.0, -0.5, 5.0, -9.0], [(0, 1, 1.0), (1, 2, 1.0), (2, 3, 1.0)]) == {0, 1, 2}
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<article>One <svg/> two <svg><text>x</text></svg>three</article>", "One two three"),
+        ("<article><p data=x's>One</p><p>It's two</p></article>", "One It's two"),
+        ("<p class='ad'>Buy<div>The article</div>", "The article"),
+        ("<ul><li class=promo><p>Buy<li>Milk</ul>", "Milk"),
+        ("<div class='ad-free'>The article</div>", "The article"),
+        ("<div data-class='ad' title='class=ad'>The article</div>", "The article"),
+        ("<a href=/x/><h3>Other story</h3></a><p>The article</p>", "The article"),
+        ("<p>Read <a href=x>this</p><p>The article goes on</p>", "Read this The article goes on"),
+    ],
+)
+def test_main_text_of_loosely_written_pages(page, text):
+    assert html_text.main_text(page) == text
+
+
+def test_minimum_cut_matches_all_labellings():
+    rng = random.Random(4)
+    for _ in range(400):
+        n = rng.randint(1, 8)
+        evidence = [rng.randint(-6, 6) / 2 for _ in range(n)]
+        edges = [(a, b, rng.choice([0.5, 1.0, 2.0])) for a, b in itertools.combinations(range(n), 2) if rng.random() < 0.5]
+        costs = {}
+        for labels in itertools.product([False, True], repeat=n):
+            cost = sum(abs(e) for e, content in zip(evidence, labels, strict=True) if content != (e > 0))
+            costs[labels] = cost + sum(w for a, b, w in edges if labels[a] != labels[b])
+        best = min(costs, key=lambda labels: (costs[labels], sum(labels)))
+        assert html_text.content_side(evidence, edges) == {k for k in range(n) if best[k]}
+
+
+def test_main_text_of_a_page_of_many_blocks():
+    linked = "<p>Some words <a href=x>and a link</a></p>"
+    started = time.process_time()
+    # On their own such blocks are menus; between blocks of the text they belong to it.
+    assert html_text.main_text("<div>" + linked * 50_000 + "</div>") == ""
+    text = html_text.main_text("<div><p>The text.</p>" + (linked + "<p>The text.</p>") * 50_000 + "</div>")
+    assert text == "The text." + " Some words and a link The text." * 50_000
+    assert time.process_time() - started < 60
