@@ -16,9 +16,10 @@ Each batch:
    batch's new trips fall in, writes a new mart version (every other group copied
    as it is), and points the catalog table at it.
 
-The mart is bounded by zones x months x services, not by trip volume, so a new
-version is cheap; readers of the table see the old version or the new one, never
-a half-merged mart. Mart rows of untouched months keep their values exactly.
+Each service has its own versions, so feeds of different services may merge at the same
+time: none waits for another or loses what another wrote. A service's mart is bounded by
+zones x months, not by trip volume, so a new version is cheap; readers of the table see a
+service's old version or its new one, never a half-merged one. Mart rows of untouched months keep their values exactly.
 Applying a batch twice changes nothing; a manifest of merged landing files makes a
 repeated merge a no-op.
 """
@@ -26,11 +27,13 @@ repeated merge a no-op.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cabflow.config import SERVICE_SPECS
+from cabflow.config import SERVICE_SPECS, TAXI_SERVICES
 from cabflow.functions import month_start
 from cabflow.operators.joins import broadcast_if_small
 from cabflow.plans import core
@@ -82,10 +85,10 @@ class TripState:
     def mart_root(self) -> str:
         return f"{self.root}/mart"
 
-    def mart_versions(self) -> list[int]:
-        """Committed mart versions, oldest first (a version is committed once it has _SUCCESS)."""
+    def mart_versions(self, service_type: str) -> list[int]:
+        """A service's committed mart versions, oldest first (committed once it has _SUCCESS)."""
         jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.mart_root)
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.mart_root}/{service_type}")
         fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(root):
             return []
@@ -96,8 +99,8 @@ class TripState:
                 versions.append(int(name[2:]))
         return sorted(versions)
 
-    def mart_path(self, version: int) -> str:
-        return f"{self.mart_root}/v={version}"
+    def mart_path(self, service_type: str, version: int) -> str:
+        return f"{self.mart_root}/{service_type}/v={version}"
 
     @property
     def files_path(self) -> str:
@@ -105,17 +108,27 @@ class TripState:
 
     # Reading -----------------------------------------------------------------
 
-    def staged(self) -> DataFrame | None:
+    def staged(self, schema: StructType | None = None) -> DataFrame | None:
+        """All staged rows. With ``schema`` the first ones may still be on their way."""
         if not path_exists(self.spark, self.state_path):
             return None
-        return self.spark.read.parquet(self.state_path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.state_path)
 
-    def mart(self) -> DataFrame:
-        """The latest committed mart version."""
-        versions = self.mart_versions()
+    def mart_of(self, service_type: str) -> DataFrame | None:
+        """The latest committed mart version of one service."""
+        versions = self.mart_versions(service_type)
         if not versions:
+            return None
+        return self.spark.read.parquet(self.mart_path(service_type, versions[-1])).select(*MART_COLUMNS)
+
+    def mart(self) -> DataFrame:
+        """The latest committed mart of every service."""
+        marts = [self.mart_of(SERVICE_SPECS[service].service_type) for service in TAXI_SERVICES]
+        marts = [mart for mart in marts if mart is not None]
+        if not marts:
             raise ValueError("no mart has been built yet")
-        return self.spark.read.parquet(self.mart_path(versions[-1])).select(*MART_COLUMNS)
+        return reduce(DataFrame.unionByName, marts)
 
     @property
     def batches_path(self) -> str:
@@ -161,11 +174,13 @@ class TripState:
             )
             if not touched:
                 return []
-            previous = self.staged()
+            previous = self.staged(candidates.withColumn("batch_id", F.lit(batch_id).cast("long")).schema)
+            services = sorted({service_type for service_type, _ in touched})
             new_rows = candidates
             if previous is not None:
                 months = sorted({m for _, m in touched})
-                earlier = previous.where(F.col("month_key").isin(months) & (F.col("batch_id") < batch_id))
+                earlier = previous.where(F.col("service_type").isin(services) & F.col("month_key").isin(months))
+                earlier = earlier.where(F.col("batch_id") < batch_id)
                 keys = ["service_type", "month_key", "tripid"]
                 if self.best:
                     # Keep a row only if its key is new or it orders before the stored survivor.
@@ -186,16 +201,14 @@ class TripState:
             )
         finally:
             candidates.unpersist()
-        self.rebuild_groups(touched, batch_id)
+        for service_type in services:
+            self.rebuild_groups(service_type, [m for own, m in touched if own == service_type], batch_id)
         return touched
 
-    def rebuild_groups(self, touched: list[tuple[str, int]], batch_id: int) -> None:
-        """Recompute the mart groups holding this batch's new trips; commit a new version."""
-        pairs = self.spark.createDataFrame(touched, "service_type string, month_key int")
-        months = sorted({m for _, m in touched})
-        state = self.spark.read.parquet(self.state_path).where(F.col("month_key").isin(months))
-        # pairs: one row per touched (service, month), a list bounded by the calendar.
-        state = state.join(F.broadcast(pairs), ["service_type", "month_key"], "left_semi")
+    def rebuild_groups(self, service_type: str, months: list[int], batch_id: int) -> None:
+        """Recompute a service's mart groups with new trips of this batch; commit a new version."""
+        state = self.spark.read.parquet(self.state_path)
+        state = state.where((F.col("service_type") == service_type) & F.col("month_key").isin(months))
         keys = ["service_type", "month_key", "tripid"]
         if self.best:
             # Every stored row of the batch's keys: their groups before and after a replacement.
@@ -217,7 +230,7 @@ class TripState:
                 F.col("service_type").alias("a_service"),
             )
             .distinct(),
-            f"{self.root}/_affected/batch={batch_id}",
+            f"{self.root}/_affected/{service_type}/batch={batch_id}",
         )
         in_affected = facts.join(
             F.broadcast(affected),
@@ -227,29 +240,33 @@ class TripState:
             "left_semi",
         ).drop("_zone", "_month")
         fresh = core.dm_monthly_zone_revenue(in_affected).select(*MART_COLUMNS)
-        versions = self.mart_versions()
+        versions = self.mart_versions(service_type)
         if versions:
             groups = affected.select(
                 F.col("a_zone").alias("revenue_zone"),
                 F.col("a_month").alias("revenue_month"),
                 F.col("a_service").alias("service_type"),
             )
-            kept = self.mart().join(F.broadcast(groups), ["revenue_zone", "revenue_month", "service_type"], "left_anti")
+            kept = self.mart_of(service_type).join(F.broadcast(groups), ["revenue_zone", "revenue_month", "service_type"], "left_anti")
             fresh = kept.unionByName(fresh)
         version = versions[-1] + 1 if versions else 0
-        fresh.write.mode("overwrite").parquet(self.mart_path(version))
+        fresh.write.mode("overwrite").parquet(self.mart_path(service_type, version))
         if self.table:
-            self._point_table(version)
-        log.info("mart version %d committed for batch %d", version, batch_id)
-
-    def _point_table(self, version: int) -> None:
-        """Swap the catalog table to a committed version in one metadata step."""
-        path = self.mart_path(version)
-        if self.spark.catalog.tableExists(self.table):
-            self.spark.sql(f"ALTER TABLE {self.table} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(self.table)
-        else:
-            self.spark.catalog.createTable(self.table, path=path, source="parquet")
+            self._point_table(service_type, version, fresh.schema)
+        log.info("%s mart version %d committed for batch %d", service_type, version, batch_id)
+
+    def _point_table(self, service_type: str, version: int, schema: StructType) -> None:
+        """Switch the service's partition of the catalog table to a committed version."""
+        columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.table} ({columns}) USING parquet"
+            f" PARTITIONED BY (service_type) LOCATION '{self.mart_root}'"
+        )
+        partition = f"PARTITION (service_type = '{service_type}')"
+        location = self.mart_path(service_type, version)
+        self.spark.sql(f"ALTER TABLE {self.table} ADD IF NOT EXISTS {partition} LOCATION '{location}'")
+        self.spark.sql(f"ALTER TABLE {self.table} {partition} SET LOCATION '{location}'")
+        self.spark.catalog.refreshTable(self.table)
 
     def merge_files(self, batches: dict[str, DataFrame]) -> list[tuple[str, int]]:
         """Merge landing rows whose files were not merged before; record the files.
