@@ -9,9 +9,10 @@ state partitions of the months the batch touches.
 Each batch:
 
 1. stages its rows (filters and one row per trip key within the batch);
-2. drops keys already present in earlier batches (anti join on pruned months);
-3. writes the new staged rows as its own ``batch_id`` partitions (rerunning the
+2. writes the staged rows as its own ``batch_id`` partitions (rerunning the
    batch overwrites exactly those partitions, so a retry never doubles rows);
+3. when the first row seen stands, leaves out keys of earlier batches (anti join on
+   pruned months); otherwise readers choose among the rows of a key;
 4. recomputes, from the state, the mart groups (zone, month, service) that the
    batch's new trips fall in, writes a new mart version (every other group copied
    as it is), and points the catalog table at it.
@@ -29,15 +30,16 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabflow.config import SERVICE_SPECS, TAXI_SERVICES
 from cabflow.functions import month_start
+from cabflow.operators.dedupe import first_per_key, rank_first, split_by_repeats
 from cabflow.operators.joins import broadcast_if_small
 from cabflow.plans import core
-from cabflow.plans.staging import STAGING_COLUMNS, stage_taxi_trips
+from cabflow.plans.staging import STAGING_COLUMNS, stage_stored_trips, staged_input
 from cabflow.sources.landing import read_trips, with_file_month
 from cabflow.sources.storage import Workspace, cut_lineage, path_exists
 
@@ -49,6 +51,8 @@ MART_COLUMNS = [
     "total_monthly_trips", "avg_montly_passenger_count", "avg_montly_trip_distance",
 ]
 
+TRIP_KEY = ["service_type", "tripid"]
+
 
 def month_key(ts) -> "F.Column":
     """yyyymm of a wall-clock time, used as a partition value."""
@@ -149,7 +153,9 @@ class TripState:
         return resolve_survivors(staged)
 
     def stage_batch(self, raw: DataFrame, service: str) -> DataFrame:
-        staged = stage_taxi_trips(raw, service, keep_order=self.best)
+        staged = stage_stored_trips(raw, service)
+        if not self.best:
+            staged = staged.drop("_order")
         return staged.withColumns(
             {
                 "service_type": F.lit(SERVICE_SPECS[service].service_type),
@@ -161,46 +167,30 @@ class TripState:
         """Merge raw landing rows per service as batch ``batch_id``; return touched months."""
         candidates = None
         for service, raw in batches.items():
+            if staged_input(raw, service).isEmpty():
+                continue
             staged = self.stage_batch(raw, service)
             candidates = staged if candidates is None else candidates.unionByName(staged)
         if candidates is None:
             return []
-        candidates = candidates.cache()
-        try:
-            # One row per (service, month) of the batch: bounded by the calendar.
-            touched = sorted(
-                (r["service_type"], r["month_key"])
-                for r in candidates.select("service_type", "month_key").distinct().collect()
-            )
-            if not touched:
-                return []
-            previous = self.staged(candidates.withColumn("batch_id", F.lit(batch_id).cast("long")).schema)
-            services = sorted({service_type for service_type, _ in touched})
-            new_rows = candidates
+        candidates = candidates.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if not self.best:
+            previous = self.staged(candidates.schema)
             if previous is not None:
-                months = sorted({m for _, m in touched})
-                earlier = previous.where(F.col("service_type").isin(services) & F.col("month_key").isin(months))
-                earlier = earlier.where(F.col("batch_id") < batch_id)
                 keys = ["service_type", "month_key", "tripid"]
-                if self.best:
-                    # Keep a row only if its key is new or it orders before the stored survivor.
-                    seen = earlier.groupBy(*keys).agg(F.min("_order").alias("_seen"))
-                    new_rows = (
-                        candidates.join(seen, keys, "left")
-                        .where(F.col("_seen").isNull() | (F.col("_order") < F.col("_seen")))
-                        .drop("_seen")
-                    )
-                else:
-                    new_rows = candidates.join(earlier.select(*keys), keys, "left_anti")
-            (
-                new_rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("service_type", "month_key", "batch_id")
-                .parquet(self.state_path)
-            )
-        finally:
-            candidates.unpersist()
+                earlier = previous.where(F.col("batch_id") < batch_id)
+                candidates = candidates.join(earlier.select(*keys), keys, "left_anti")
+        (
+            candidates.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("service_type", "month_key", "batch_id")
+            .parquet(self.state_path)
+        )
+        # One row per (service, month) of the batch: bounded by the calendar.
+        own = self.staged(candidates.schema).where(F.col("batch_id") == batch_id)
+        own = own.where(F.col("service_type").isin([SERVICE_SPECS[service].service_type for service in batches]))
+        touched = sorted((r["service_type"], r["month_key"]) for r in own.select("service_type", "month_key").distinct().collect())
+        services = sorted({service_type for service_type, _ in touched})
         for service_type in services:
             self.rebuild_groups(service_type, [m for own, m in touched if own == service_type], batch_id)
         return touched
@@ -209,15 +199,14 @@ class TripState:
         """Recompute a service's mart groups with new trips of this batch; commit a new version."""
         state = self.spark.read.parquet(self.state_path)
         state = state.where((F.col("service_type") == service_type) & F.col("month_key").isin(months))
-        keys = ["service_type", "month_key", "tripid"]
+        of_batch = F.col("batch_id") == batch_id
+        standing, changed = state, state.where(of_batch)
         if self.best:
-            # Every stored row of the batch's keys: their groups before and after a replacement.
-            batch_keys = state.where(F.col("batch_id") == batch_id).select(*keys)
-            changed = state.join(batch_keys, keys, "left_semi")
-            standing = resolve_survivors(state)
-        else:
-            changed = state.where(F.col("batch_id") == batch_id)
-            standing = state
+            alone, repeated = split_by_repeats(state, TRIP_KEY)
+            standing = alone.unionByName(rank_first(repeated, TRIP_KEY, [F.col("_order")]))
+            # Earlier rows of the batch's keys: a replaced one may have been in another group.
+            replaced = repeated.where(~of_batch).join(repeated.where(of_batch).select(*TRIP_KEY), TRIP_KEY, "left_semi")
+            changed = changed.unionByName(replaced)
         with_groups = {"_zone": F.col("pickup_zone"), "_month": month_start(F.col("pickup_datetime"))}
         facts = core.attach_zones(standing, self.zones).withColumns(with_groups)
         # Groups the batch changed: bounded by zones x touched months x services.
@@ -319,12 +308,8 @@ class TripState:
 
 
 def resolve_survivors(staged: DataFrame) -> DataFrame:
-    """Per (service, tripid), the stored row whose order struct is smallest.
-
-    A ``row_number() = 1`` window, which Spark limits per task before the shuffle.
-    """
-    w = Window.partitionBy("service_type", "tripid").orderBy("_order")
-    return staged.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    """Per (service, tripid), the stored row whose order struct is smallest."""
+    return first_per_key(staged, TRIP_KEY, [F.col("_order")])
 
 
 def staged_rows(state: TripState) -> DataFrame:
