@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from cabflow.operators import dedupe
 from cabflow.plans.incremental import resolve_survivors
+from cabflow.plans.ingest import landed_rows
+from cabflow.sources.landing import read_trips
 from cabflow.sources.storage import Workspace
 
 
@@ -40,6 +42,8 @@ def test_first_per_key_is_the_rank_over_all_rows(stored):
     assert as_text(dedupe.first_per_key(stored, ["k"], [F.col("_row")])) == as_text(expected)
 
 
-def test_single_rows_pass_beside_the_grouping_and_the_ranking(stored):
+def test_single_rows_pass_beside_the_grouping_and_the_ranking(spark, sf0001, stored):
+    landed = landed_rows(read_trips(spark, sf0001, "yellow", with_position=True), "yellow")
     trips = stored.select(F.lit("Yellow").alias("service_type"), F.col("k").alias("tripid"), F.col("_row").alias("_order"))
-    assert "LeftAnti, BuildRight" in resolve_survivors(trips)._jdf.queryExecution().executedPlan().toString()
+    for df in (landed, resolve_survivors(trips)):
+        assert "LeftAnti, BuildRight" in df._jdf.queryExecution().executedPlan().toString()
