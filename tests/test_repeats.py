@@ -14,15 +14,15 @@ from cabflow.sources.storage import Workspace
 def stored(spark):
     """Made-up rows: copies in two files, missing values, both zeros, and a frequent row."""
     nan = float("nan")
-    rows = [("a", 1.0), ("a", 1.0), ("b", None), ("b", None), (None, 2.0), ("c", nan), ("c", nan), ("d", 0.0), ("d", -0.0), ("e", 5.0)]
-    rows = [(k, v, f"f{i % 2}", i) for i, (k, v) in enumerate(rows)] + [("hot", 1.0, "f1", i) for i in range(10, 300)]
+    rows = [("a", 1.0), ("a", 1.0), ("b", None), ("b", None), (None, 2.0), ("c", nan), ("c", nan), ("d", 0.0), ("d", -0.0), ("e", 5.0), ("z", -0.0)]
+    rows = [(k, v, f"f{i % 2}", i) for i, (k, v) in enumerate(rows)] + [("hot", 1.0, "f1", i) for i in range(11, 300)]
     path = Workspace.create(spark, "test-repeats").path("rows")
     spark.createDataFrame(rows, "k string, v double, _file string, _row long").write.parquet(path)
     return spark.read.parquet(path)
 
 
 def as_text(df):
-    return sorted(str(tuple(row)) for row in df.withColumn("v", F.col("v") + 0.0).collect())
+    return sorted(str(tuple(row)) for row in df.collect())
 
 
 def test_first_copies_are_those_of_a_grouping_of_all_rows(stored):
@@ -34,7 +34,7 @@ def test_first_copies_are_those_of_a_grouping_of_all_rows(stored):
 def test_every_row_is_in_one_part(stored, max_hashes):
     alone, repeated = dedupe.split_by_repeats(stored, ["k", "v"], max_hashes)
     assert as_text(alone.union(repeated)) == as_text(stored)
-    assert {r["k"] for r in alone.collect()} == ({None, "e"} if max_hashes else set())
+    assert {r["k"] for r in alone.collect()} == ({None, "e", "z"} if max_hashes else set())
 
 
 def test_first_per_key_is_the_rank_over_all_rows(stored):
