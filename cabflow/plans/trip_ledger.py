@@ -15,17 +15,18 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.config import SERVICE_SPECS, SERVICES, TAXI_SERVICES, service_spec
 from cabflow.functions import month_start
+from cabflow.operators.dedupe import first_per_key
 from cabflow.operators.joins import broadcast_if_small
 from cabflow.plans import core
 from cabflow.plans.incremental import MART_COLUMNS, month_key, resolve_survivors
 from cabflow.plans.ingest import file_months, ingest_rows, load
 from cabflow.plans.staging import (
-    conform_taxi, prepare_taxi_rows, stage_fhvhv_trips, staging_filter, survivor_key, survivor_order,
+    conform_taxi, stage_fhvhv_trips, staged_input, survivor_key, survivor_order,
 )
 from cabflow.sources.landing import file_month, file_year, landing_file_name, read_trips, with_file_month
 from cabflow.sources.raw_tables import read_raw
@@ -43,10 +44,8 @@ def file_candidates(rows: DataFrame, service: str) -> DataFrame:
     ``file_month`` and ``month_key`` (the file's and the pickup's month as yyyymm).
     """
     pickup = service_spec(service).pickup_column
-    rows = prepare_taxi_rows(rows.where(F.col("fare_amount") > 0))
-    rows = rows.where(staging_filter(rows, service))
-    best = Window.partitionBy("year", "month", "vendorid", pickup).orderBy(*survivor_order(rows, service))
-    rows = rows.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") == 1)
+    rows = staged_input(rows, service)
+    rows = first_per_key(rows, ["year", "month", "vendorid", pickup], survivor_order(rows, service))
     rows = rows.withColumns(
         {"_order": survivor_key(rows, service), "file_month": (F.col("year") * 100 + F.col("month")).cast("int")}
     )
@@ -90,7 +89,11 @@ class TripLedger:
 
     def facts(self, candidates: DataFrame) -> DataFrame:
         """The standing trip of each key, with known zones and its mart group."""
-        facts = core.attach_zones(resolve_survivors(candidates), self.zones)
+        return self.with_groups(resolve_survivors(candidates))
+
+    def with_groups(self, trips: DataFrame) -> DataFrame:
+        """Trips with known zones, and the mart group of each."""
+        facts = core.attach_zones(trips, self.zones)
         return facts.withColumns({"revenue_zone": F.col("pickup_zone"), "revenue_month": month_start(F.col("pickup_datetime"))})
 
     def deliver(self, rows: dict[str, DataFrame]) -> DataFrame:
@@ -125,12 +128,10 @@ class TripLedger:
             changed = self.changed_trips(replaced, delivered)
             # Months of the changed trips: bounded by the calendar.
             months = [r["month_key"] for r in changed.select("month_key").distinct().collect()]
-            before = self.candidates(standing).where(F.col("month_key").isin(months))
             after = after.where(F.col("month_key").isin(months))
-            touched = None
-            for candidates in (before, after):
-                groups = self.facts(candidates.join(changed, TRIP, "left_semi")).select(*GROUP)
-                touched = groups if touched is None else touched.union(groups)
+            # Every group that a changed key's rows, standing or not, were or are in.
+            rows = after.unionByName(self.candidates(replaced).where(F.col("month_key").isin(months)))
+            touched = self.with_groups(rows.join(changed, TRIP, "left_semi")).select(*GROUP)
             path = f"{self.root}/touched/delivery={delivery}"
             touched.distinct().write.parquet(path)
             touched = broadcast_if_small(self.spark.read.parquet(path))
@@ -146,6 +147,8 @@ class TripLedger:
 
     def changed_trips(self, replaced: dict, delivered: dict) -> DataFrame:
         """Trip keys with a candidate that a delivery adds, withdraws or alters."""
+        if not replaced:
+            return self.candidates(delivered).select(*TRIP).distinct()
         new = self.candidates(delivered).select(*TRIP, "file_month", "_order")
         old = self.candidates(replaced).select(*TRIP, "file_month", "_order")
         both = new.union(old).groupBy(*TRIP, "file_month").agg(
