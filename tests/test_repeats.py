@@ -47,3 +47,15 @@ def test_single_rows_pass_beside_the_grouping_and_the_ranking(spark, sf0001, sto
     trips = stored.select(F.lit("Yellow").alias("service_type"), F.col("k").alias("tripid"), F.col("_row").alias("_order"))
     for df in (landed, resolve_survivors(trips)):
         assert "LeftAnti, BuildRight" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_bucket_sizes_are_those_of_the_first_copies(stored):
+    kept, sizes = dedupe.first_copies_and_sizes(stored, ["k", "v"], ["k"])
+    assert as_text(sizes) == as_text(dedupe.bucket_sizes(kept, ["k"]))
+
+
+def test_landing_moves_no_file_paths_with_the_rows(spark, sf0001):
+    landed = landed_rows(read_trips(spark, sf0001, "yellow", with_position=True), "yellow")
+    plan = landed._jdf.queryExecution().executedPlan().toString()
+    numbering = next(line for line in plan.splitlines() if " Window [" in line)
+    assert "_offset" in numbering and "_file" not in numbering.replace("source_file", "")
