@@ -39,8 +39,9 @@ from cabflow.functions import month_start
 from cabflow.operators.dedupe import first_per_key, rank_first, split_by_repeats
 from cabflow.operators.joins import broadcast_if_small
 from cabflow.plans import core
+from cabflow.plans.ingest import files_before
 from cabflow.plans.staging import STAGING_COLUMNS, stage_stored_trips, staged_input
-from cabflow.sources.landing import read_trips, with_file_month
+from cabflow.sources.landing import read_trips
 from cabflow.sources.storage import Workspace, cut_lineage, path_exists
 
 log = logging.getLogger(__name__)
@@ -328,10 +329,9 @@ def upsert_monthly_revenue(
 ) -> DataFrame:
     """Build the mart from files before ``cut`` (yyyymm), then merge the later files."""
     state = TripState(spark, root, core.zones_from(spark, source_dir), table=table)
-    rows = {s: with_file_month(read_trips(spark, source_dir, s)) for s in ("yellow", "green")}
-    file_month = F.col("year") * 100 + F.col("month")
-    state.merge_files({s: r.where(file_month < cut).drop("year", "month") for s, r in rows.items()})
-    state.merge_files({s: r.where(file_month >= cut).drop("year", "month") for s, r in rows.items()})
+    parts = {s: files_before(read_trips(spark, source_dir, s), cut) for s in ("yellow", "green")}
+    state.merge_files({s: early for s, (early, _) in parts.items()})
+    state.merge_files({s: late for s, (_, late) in parts.items()})
     return state.mart()
 
 
