@@ -24,11 +24,11 @@ from cabflow.operators.dedupe import first_per_key
 from cabflow.operators.joins import broadcast_if_small
 from cabflow.plans import core
 from cabflow.plans.incremental import MART_COLUMNS, month_key, resolve_survivors
-from cabflow.plans.ingest import file_months, ingest_rows, load
+from cabflow.plans.ingest import file_months, files_before, ingest_rows, load
 from cabflow.plans.staging import (
     conform_taxi, stage_fhvhv_trips, staged_input, survivor_key, survivor_order,
 )
-from cabflow.sources.landing import file_month, file_year, landing_file_name, read_trips, with_file_month
+from cabflow.sources.landing import landing_file_name, read_trips, with_file_month
 from cabflow.sources.raw_tables import read_raw
 from cabflow.sources.storage import Workspace, path_exists, publish_table, publish_view
 
@@ -264,7 +264,6 @@ def monthly_refresh_job(spark: SparkSession, source_dir: str, cut: int = 202307)
     """A lasting store after two runs: one finds the files of months before ``cut`` (yyyymm), one all."""
     store = TripStore(spark, Workspace.create(spark, "trip-store").root, core.zones_from(spark, source_dir))
     landing = {service: read_trips(spark, source_dir, service, with_position=True) for service in SERVICES}
-    before = file_year(F.col("source_file")) * 100 + file_month(F.col("source_file")) < cut
-    store.refresh({service: rows.where(before) for service, rows in landing.items()})
+    store.refresh({service: files_before(rows, cut)[0] for service, rows in landing.items()})
     store.refresh(landing)
     return store.state(landing)
