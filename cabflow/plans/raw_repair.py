@@ -29,6 +29,18 @@ def row_hashes(columns: list[str]) -> list[Column]:
     ]
 
 
+def hash_sums(side: str) -> list[Column]:
+    """Sums of the upper and lower halves of both hashes, each row counted ``side`` times.
+
+    Halves add up exactly as long integers for two thousand million rows of a month.
+    """
+    halves = {}
+    for h in ("h1", "h2"):
+        halves[f"{h}_upper"] = F.shiftright(h, 32)
+        halves[f"{h}_lower"] = F.col(h).bitwiseAND(F.lit(0xFFFFFFFF))
+    return [F.sum(half * F.col(side)).alias(name) for name, half in halves.items()]
+
+
 def differing_months(expected: DataFrame, found: DataFrame) -> DataFrame:
     """Months whose rows differ, copies counted: rows expected, found, missing and surplus.
 
@@ -38,8 +50,8 @@ def differing_months(expected: DataFrame, found: DataFrame) -> DataFrame:
     sides = expected.select(*MONTH, *hashes, F.lit(1).alias("side")).union(
         found.select(*MONTH, *hashes, F.lit(-1).alias("side"))
     )
-    sums = [F.sum(F.col(h).cast("decimal(20,0)") * F.col("side")).alias(h) for h in ("h1", "h2")]
-    months = sides.groupBy(*MONTH).agg(F.sum("side").alias("n"), *sums).where("n <> 0 or h1 <> 0 or h2 <> 0")
+    months = sides.groupBy(*MONTH).agg(F.sum("side").alias("n"), *hash_sums("side"))
+    months = months.where(" or ".join(f"{name} <> 0" for name in months.columns if name not in MONTH))
     # Bounded by the calendar.
     months = [r["year"] * 100 + r["month"] for r in months.select(*MONTH).collect()]
     rows = sides.where((F.col("year") * 100 + F.col("month")).isin(months)).groupBy(*MONTH, "h1", "h2").agg(

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cabflow.plans.raw_repair import differing_months
+from cabflow.plans.raw_repair import differing_months, hash_sums
 from cabflow.sources import raw_tables
 from cabflow.sources.storage import Workspace
 
@@ -54,3 +54,13 @@ def test_months_differ_by_copies_nulls_and_values(spark):
     raw = [(nan, None, 2021, 1), (1.0, 2.0, 2021, 2), (1.0, 2.0, 2021, 2), (5.0, None, 2021, 3)]
     found = differing_months(spark.createDataFrame(lake, ddl), spark.createDataFrame(raw, ddl)).collect()
     assert sorted(map(tuple, found)) == [(2021, 2, 1, 2, 0, 1), (2021, 3, 1, 1, 1, 1), (2021, 4, 1, 0, 1, 0)]
+
+
+def test_sums_of_the_largest_hashes_are_exact(spark):
+    # 2^63 - 1 and -2^63, which a sum of whole hashes would carry out of a long integer.
+    sides = [(2**63 - 1, -(2**63), side) for side in [1] * 1000 + [-1] * 999]
+    sums = spark.createDataFrame(sides, "h1 long, h2 long, side int").agg(*hash_sums("side"))
+    assert {field.dataType.simpleString() for field in sums.schema} == {"bigint"}
+    assert sums.first().asDict() == {
+        "h1_upper": 2**31 - 1, "h1_lower": 2**32 - 1, "h2_upper": -(2**31), "h2_lower": 0
+    }
