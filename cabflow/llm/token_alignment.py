@@ -1,8 +1,7 @@
 """Alignment of two tokenizers over the same texts, and how often their tokens meet.
 
-Both tokenizers encode whole texts. Where a token of each ends at the same byte and the next
-token of each begins with a space, a text is cut into windows, mostly words. A window's
-alignment depends only on its token ids, so each worker remembers it by them.
+Both tokenizers encode whole texts. The bytes at which a token of either ends cut a text into
+stretches, each of which lies in one token of both: a link. Many texts are cut at once, as arrays.
 """
 
 from __future__ import annotations
@@ -10,9 +9,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +23,11 @@ from cabflow.llm.common import read_table, stored, text_or_empty
 from cabflow.llm.tokens import byte_level_encoder
 from cabflow.operators.joins import broadcast_if_small
 
-# Windows remembered by a worker, after which its memory starts anew; longer ones are not kept.
-MAX_KNOWN_WINDOWS = 400_000
-MAX_KNOWN_TOKENS = 64
 TEXTS_AT_ONCE = 500
-# Added to the second tokenizer's ids in a window, to tell them from the first one's.
-SECOND = 1 << 31
 # More than the second vocabulary's ids.
 SECOND_IDS = 1 << 16
+# Characters of an id and the mark after it, as groups are written.
+ID_WIDTH = 8
 
 
 def byte_of_character() -> dict[str, int]:
@@ -51,18 +47,9 @@ def piece_bytes(piece: str) -> bytes:
     return bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode()
 
 
-class KnownWindows(dict):
-    """Alignments by window; one that is not known is made, and kept unless it is long."""
-
-    def __init__(self, align: Callable[[bytes], tuple[int, bytes, str]]):
-        super().__init__()
-        self.align = align
-
-    def __missing__(self, window: bytes) -> tuple[int, bytes, str]:
-        aligned = self.align(window)
-        if len(window) <= 4 * MAX_KNOWN_TOKENS:
-            self[window] = aligned
-        return aligned
+def _upto(sizes: np.ndarray) -> np.ndarray:
+    """Running total of the sizes, from 0 on."""
+    return np.append(0, np.cumsum(sizes))
 
 
 class Aligner:
@@ -72,79 +59,82 @@ class Aligner:
         self.first = byte_level_encoder(byte_level, plain_marks=True)
         self.second = SentencePieceProcessor(model_proto=sentence_piece)
         characters = byte_of_character()
-        self.first_bytes = [b""] * len(self.first.n_bytes)
+        entries = [b""] * len(self.first.n_bytes)
         for entry, number in self.first.tokenizer.get_vocab().items():
-            self.first_bytes[number] = bytes(characters.get(c, 0) for c in entry)
-        self.second_bytes = [piece_bytes(self.second.id_to_piece(k)) for k in range(self.second.get_piece_size())]
-        self.sizes = [np.array([len(b) for b in table]) for table in (self.first_bytes, self.second_bytes)]
-        self.size_lists = [sizes.tolist() for sizes in self.sizes]
-        self.spaced = [np.array([b[:1] == b" " for b in table]) for table in (self.first_bytes, self.second_bytes)]
-        self.known = KnownWindows(self.align_window)
-
-    def align_window(self, window: bytes) -> tuple[int, bytes, str]:
-        """Number of groups, links (first id x 2^16 + second id, 32 bits each) and groups as text."""
-        ids = memoryview(window).cast("I").tolist()
-        a = [number for number in ids if number < SECOND]
-        b = [number - SECOND for number in ids[len(a) :]]
-        size_a, size_b = self.size_lists
-        links, groups = [], []
-        i = j = start_i = start_j = 0
-        end_i, end_j = size_a[a[0]], size_b[b[0]]
-        while True:
-            links.append(a[i] * SECOND_IDS + b[j])
-            if end_i < end_j:
-                i += 1
-                end_i += size_a[a[i]]
-            elif end_j < end_i:
-                j += 1
-                end_j += size_b[b[j]]
-            else:
-                i, j = i + 1, j + 1
-                if i - start_i == j - start_j == 1:
-                    groups.append(f"{a[start_i]}|{b[start_j]}")
-                else:
-                    groups.append(f"{','.join(map(str, a[start_i:i]))}|{','.join(map(str, b[start_j:j]))}")
-                if i == len(a):
-                    break
-                start_i, start_j = i, j
-                end_i += size_a[a[i]]
-                end_j += size_b[b[j]]
-        return len(groups), array("I", links).tobytes(), ";".join(groups)
-
-    def align(self, text: str, first: bytes, second: list[int]) -> tuple[int, int, int, np.ndarray, str]:
-        """Token counts, groups, links and hash of the groups; all empty where bytes differ."""
-        a, b = np.frombuffer(first, dtype="<u4"), np.array(second, dtype="<u4")
-        data = b" " + text.encode()
-        if not text or b"".join(map(self.second_bytes.__getitem__, second)) != data:
-            return 0, 0, 0, np.empty(0, dtype="<u4"), ""
-        ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
-        if ends_a[-1] != len(data):
-            return 0, 0, 0, np.empty(0, dtype="<u4"), ""
-        before_space = np.zeros(len(data) + 1, dtype=bool)
-        before_space[ends_b[:-1][self.spaced[1][b[1:]]]] = True
-        cuts_a = np.flatnonzero(before_space[ends_a[:-1]] & self.spaced[0][a[1:]])
-        cuts_b = np.searchsorted(ends_b, ends_a[cuts_a])
-        # One run of ids per window: those of its first tokenizer's tokens, then the other's.
-        upto_a, upto_b = np.append(cuts_a + 1, len(a)), np.append(cuts_b + 1, len(b))
+            entries[number] = bytes(characters.get(c, 0) for c in entry)
+        pieces = [piece_bytes(self.second.id_to_piece(k)) for k in range(self.second.get_piece_size())]
+        self.tokens = [pa.array(table, pa.large_binary()) for table in (entries, pieces)]
+        self.sizes = [np.array(list(map(len, table))) for table in (entries, pieces)]
+        # Every id in decimal, filled up with zero bytes, and a comma.
+        n_ids = max(len(entries), len(pieces))
+        written = b"".join(str(k).encode().ljust(ID_WIDTH - 1, b"\0") + b"," for k in range(n_ids))
+        self.written = np.frombuffer(written, dtype=np.uint64)
+
+    def gives_back(self, vocabulary: int, ids: np.ndarray, n_ids: np.ndarray, texts: list[bytes]) -> np.ndarray:
+        """Whether the tokens of each text, joined, are its bytes."""
+        joined = self.tokens[vocabulary].take(pa.array(ids)).buffers()[2]
+        joined = joined.to_pybytes() if joined else b""
+        ends = _upto(self.sizes[vocabulary][ids])[_upto(n_ids)].tolist()
+        return np.array([joined[start:end] == text for text, start, end in zip(texts, ends, ends[1:])])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all texts by both vocabularies, and how many each text has; none where bytes differ."""
+        first = self.first.encode([" " + text for text in texts])
+        second = self.second.encode(texts, num_threads=1)
+        a = np.frombuffer(b"".join(first), dtype="<u4")
+        b = np.fromiter(chain.from_iterable(second), dtype="<u4")
+        n_a, n_b = np.array([len(ids) // 4 for ids in first]), np.array(list(map(len, second)))
+        spaced = [b" " + text.encode() for text in texts]
+        whole = self.gives_back(0, a, n_a, spaced) & self.gives_back(1, b, n_b, spaced) & np.array(list(map(bool, texts)))
+        return a[np.repeat(whole, n_a)], b[np.repeat(whole, n_b)], n_a * whole, n_b * whole
+
+    def write_groups(self, a: np.ndarray, b: np.ndarray, upto_a: np.ndarray, upto_b: np.ndarray) -> np.ndarray:
+        """The ids of each group, first those of ``a``, with their marks; one row of characters per id.
+
+        ``upto_a`` and ``upto_b`` count the ids up to each group's end.
+        """
         n_a, n_b = np.diff(upto_a, prepend=0), np.diff(upto_b, prepend=0)
-        ids = np.empty(len(a) + len(b), dtype="<u4")
-        ids[np.arange(len(a)) + np.repeat(upto_b - n_b, n_a)] = a
-        ids[np.arange(len(b)) + np.repeat(upto_a, n_b)] = b + SECOND
-        ends = (4 * (upto_a + upto_b)).tolist()
-        data = ids.tobytes()
-        if len(self.known) > MAX_KNOWN_WINDOWS:
-            self.known.clear()
-        windows = [data[start:end] for start, end in zip([0, *ends], ends)]
-        counts, links, groups = zip(*map(self.known.__getitem__, windows))
-        digest = hashlib.sha256(";".join(groups).encode()).hexdigest()
-        return len(a), len(b), sum(counts), np.frombuffer(b"".join(links), dtype="<u4"), digest
-
-    def align_all(self, texts: list[str]) -> Iterator[tuple[int, int, int, np.ndarray, str]]:
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            group = texts[start : start + TEXTS_AT_ONCE]
-            first = self.first.encode([" " + text for text in group])
-            second = self.second.encode(group, num_threads=1)
-            yield from map(self.align, group, first, second)
+        written = np.empty(len(a) + len(b), dtype=np.uint64)
+        written[np.arange(len(a)) + np.repeat(upto_b - n_b, n_a)] = self.written[a]
+        written[np.arange(len(b)) + np.repeat(upto_a, n_b)] = self.written[b]
+        characters = written.view(np.uint8).reshape(-1, ID_WIDTH)
+        characters[upto_a + upto_b - n_b - 1, -1] = ord("|")
+        characters[upto_a + upto_b - 1, -1] = ord(";")
+        return characters
+
+    def align(self, texts: list[str]) -> list[pa.Array]:
+        """Per text: token counts, groups, links, hash of the groups, and linked pairs with their times."""
+        a, b, n_a, n_b = self.encode(texts)
+        ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        text_ends = np.append(0, ends_a)[_upto(n_a)]
+        # Which vocabularies' tokens end after so many bytes: 1 for the first, 2 for the second.
+        ending = np.zeros(text_ends[-1] + 1, dtype=np.uint8)
+        ending[ends_a] = 1
+        ending[ends_b] += 2
+        ends = np.flatnonzero(ending)
+        ending = ending[ends]
+        upto_a, upto_b = np.cumsum(ending != 2), np.cumsum(ending != 1)
+        links = a[upto_a - (ending != 2)].astype(np.int64) * SECOND_IDS + b[upto_b - (ending != 1)]
+        both = ending == 3
+        links_upto = np.searchsorted(ends, text_ends, side="right")
+
+        characters = self.write_groups(a, b, upto_a[both], upto_b[both])
+        ids_upto = _upto(n_a + n_b).tolist()
+        digests = [
+            hashlib.sha256(characters[start:end].tobytes().translate(None, b"\0")[:-1]).hexdigest() if end > start else ""
+            for start, end in zip(ids_upto, ids_upto[1:])
+        ]
+        # Each text's links in order, so that equal ones stand together.
+        text = np.repeat(np.arange(len(texts)), np.diff(links_upto))
+        order = np.sort(text << 32 | links)
+        starts = np.flatnonzero(np.diff(order, prepend=-1))
+        lists = pa.array(np.searchsorted(order[starts], np.arange(len(texts) + 1) << 32), pa.int32())
+        pairs, times = order[starts] & 0xFFFFFFFF, np.diff(starts, append=len(order)).astype(np.int32)
+        return [
+            pa.array(n_a), pa.array(n_b), pa.array(np.diff(_upto(both)[links_upto])), pa.array(np.diff(links_upto)),
+            pa.array(digests, pa.string()),
+            pa.ListArray.from_arrays(lists, pa.array(pairs)), pa.ListArray.from_arrays(lists, pa.array(times)),
+        ]
 
 
 @lru_cache(maxsize=1)
@@ -165,12 +155,10 @@ def aligned_texts(docs: DataFrame, byte_level: bytes, sentence_piece: bytes) ->
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(byte_level, sentence_piece)
         for batch in batches:
-            rows = []
-            for n_a, n_b, n_groups, links, digest in aligner.align_all(batch.column("text").to_pylist()):
-                pairs, times = np.unique(links, return_counts=True)
-                rows.append((n_a, n_b, n_groups, len(links), digest, pairs.astype(np.int64), times.astype(np.int32)))
-            columns = [batch.column("id"), *map(list, zip(*rows))] if rows else [[]] * len(schema)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                group = batch.slice(start, TEXTS_AT_ONCE)
+                columns = [group.column("id"), *aligner.align(group.column("text").to_pylist())]
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     ddl = "id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"
     return docs.mapInArrow(align, ddl)

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import sys
 from collections import Counter, defaultdict
 
 from sentencepiece import SentencePieceProcessor
@@ -70,3 +71,28 @@ def test_alignment_equals_byte_ranges(spark):
     got = token_alignment.align_tokenizers(docs.repartition(3), *paths).orderBy("doc_id").collect()
     assert [tuple(row)[1:] for row in got] == brute_alignment(TEXTS)
     assert token_alignment.align_tokenizers(docs.where("false"), *paths).count() == 0
+
+
+def test_new_words_are_aligned_together():
+    """Python code runs per text and batch, not per word, however many words are new."""
+    folder = os.environ["TOKENIZER_DIR"]
+    vocabularies = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(os.path.join(folder, name), "rb") as file:
+            vocabularies.append(file.read())
+    aligner = token_alignment.Aligner(*vocabularies)
+    # Made-up words, all different.
+    texts = [" ".join(f"w{k * 7919:x}q" for k in range(start, start + 1000)) for start in range(0, 5000, 1000)]
+    calls = Counter()
+
+    def count(frame, event, _):
+        if event == "call" and frame.f_code.co_filename == token_alignment.__file__:
+            calls[frame.f_code.co_name] += 1
+
+    sys.setprofile(count)
+    try:
+        n_a = aligner.align(texts)[0]
+    finally:
+        sys.setprofile(None)
+    assert min(n_a.to_pylist()) >= 1000
+    assert calls.total() < 100
