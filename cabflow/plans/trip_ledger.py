@@ -41,16 +41,22 @@ def file_candidates(rows: DataFrame, service: str) -> DataFrame:
     """Lake rows that pass staging, one per trip key and landing file, in the staging layout.
 
     Also has ``_order`` (the row's place among candidates for its key), ``service_type``,
-    ``file_month`` and ``month_key`` (the file's and the pickup's month as yyyymm).
+    ``file_month`` and ``month_key`` (the file's and the pickup's month as yyyymm). A task's rows
+    lie sorted by these months, as a write into their partitions needs them. Rows are sorted as
+    they landed, since in the staging layout with ``_order`` they take several times the memory.
     """
     pickup = service_spec(service).pickup_column
     rows = staged_input(rows, service)
     rows = first_per_key(rows, ["year", "month", "vendorid", pickup], survivor_order(rows, service))
     rows = rows.withColumns(
-        {"_order": survivor_key(rows, service), "file_month": (F.col("year") * 100 + F.col("month")).cast("int")}
-    )
-    return conform_taxi(rows, service, ("_order", "file_month")).withColumns(
-        {"service_type": F.lit(SERVICE_SPECS[service].service_type), "month_key": month_key(F.col("pickup_datetime"))}
+        {
+            "file_month": (F.col("year") * 100 + F.col("month")).cast("int"),
+            "month_key": month_key(F.col(pickup).cast("timestamp_ntz")),
+        }
+    ).sortWithinPartitions("file_month", "month_key")
+    rows = rows.withColumn("_order", survivor_key(rows, service))
+    return conform_taxi(rows, service, ("_order", "file_month", "month_key")).withColumn(
+        "service_type", F.lit(SERVICE_SPECS[service].service_type)
     )
 
 
@@ -109,15 +115,10 @@ class TripLedger:
             for service, own in rows.items()
             for year, month in file_months(own)
         }
-        staged = None
         for service, own in rows.items():
-            own = file_candidates(own, service)
-            staged = own if staged is None else staged.unionByName(own)
-        (
-            staged.withColumn("delivery", F.lit(delivery))
-            .write.mode("append")
-            .partitionBy("delivery", "service_type", "file_month", "month_key").parquet(f"{self.root}/candidates")
-        )
+            # One write per service keeps the order of its rows; a union would have them sorted again.
+            path = f"{self.root}/candidates/delivery={delivery}/service_type={SERVICE_SPECS[service].service_type}"
+            file_candidates(own, service).drop("service_type").write.partitionBy("file_month", "month_key").parquet(path)
         replaced = {file: earlier for file, earlier in standing.items() if file in delivered}
         after = self.candidates(standing | delivered)
         mart_path = f"{self.root}/mart/delivery={delivery}"
